@@ -15,7 +15,7 @@ without leaving the JVM:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.spec import RecordSpec
@@ -29,49 +29,59 @@ def encode_record(spec: RecordSpec) -> Column:
     return F.to_json(body, {"ignoreNullFields": "false"}).cast("binary")
 
 
-def _field_type(variant: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(variant, f"$.{name}", "variant"))
+def decode_record(df: DataFrame, value: str, spec: RecordSpec, keep: list[str]) -> DataFrame:
+    """Decode the BINARY or STRING column ``value`` of ``df`` into the spec's fields.
 
-
-def decode_record(value: Column, spec: RecordSpec) -> Column:
-    """Decode a BINARY or STRING message value into a struct of the spec's fields.
-
-    The struct also carries ``corrupt`` (the value breaks the schema),
-    ``not_json`` (it is not one complete JSON object) and ``bad_fields``
-    (sorted names of the wrong-typed fields).
+    Returns ``keep`` columns, the fields, ``corrupt`` (the value breaks the
+    schema), ``not_json`` (it is not one complete JSON object) and
+    ``bad_fields`` (sorted names of the wrong-typed fields). The work is
+    staged in separate projections so each value is parsed once and each
+    field looked up once, whatever the number of fields.
     """
-    text = value.cast("string")
-    empty = text.isNull() | (F.length(text) == 0)
-    variant = F.try_parse_json(text)
-    top = F.schema_of_variant(variant)
+    text = F.col(value).cast("string")
     # parse_json stops after the first value, so also require that the whole
     # text is exactly one JSON value: wrapped in brackets it must be a
     # one-element array.
-    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    is_object = variant.isNotNull() & top.startswith("OBJECT") & F.coalesce(whole, F.lit(False))
-    not_json = ~empty & ~is_object
-
+    stage1 = df.select(
+        *keep,
+        F.try_parse_json(text).alias("__v"),
+        (text.isNull() | (F.length(text) == 0)).alias("__empty"),
+        F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)).alias("__whole"),
+    )
+    stage2 = stage1.select(
+        *keep, "__empty",
+        (F.col("__v").isNotNull() & F.schema_of_variant("__v").startswith("OBJECT") & F.col("__whole"))
+        .alias("__object"),
+        *[F.try_variant_get("__v", f"$.{f.name}", "variant").alias(f"__f_{f.name}") for f in spec.fields],
+    )
+    stage3 = stage2.select(
+        *keep, "__empty", "__object",
+        *[F.col(f"__f_{f.name}") for f in spec.fields],
+        *[F.schema_of_variant(f"__f_{f.name}").alias(f"__t_{f.name}") for f in spec.fields],
+    )
+    is_object = F.col("__object")
     values = []
     bad_flags = []
     for f in spec.fields:
-        kind = _field_type(variant, f.name)
+        kind = F.col(f"__t_{f.name}")
+        fv = F.col(f"__f_{f.name}")
         absent = kind.isNull() | (kind == "VOID")
+        number = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
         if f.kind == "int":
-            parsed = F.try_variant_get(variant, f"$.{f.name}", "int")
+            parsed = F.try_variant_get(fv, "$", "int")
             ok = kind.isin(*_INTEGRAL) & parsed.isNotNull()
         elif f.kind == "double":
-            parsed = F.try_variant_get(variant, f"$.{f.name}", "double")
-            ok = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+            parsed = F.try_variant_get(fv, "$", "double")
+            ok = number
         else:
-            parsed = F.try_variant_get(variant, f"$.{f.name}", "string")
-            ok = (kind == "STRING") | kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL") \
-                | kind.isin("DOUBLE", "FLOAT", "BOOLEAN")
+            parsed = F.try_variant_get(fv, "$", "string")
+            ok = (kind == "STRING") | number | (kind == "BOOLEAN")
         good = is_object & ~absent & ok
         bad = is_object & ~absent & ~ok
         values.append(F.when(good, parsed).cast(f.spark_type).alias(f.name))
         bad_flags.append(F.when(bad, F.lit(f.name)))
     bad_fields = F.array_sort(F.filter(F.array(*bad_flags), lambda x: x.isNotNull()))
     bad_fields = F.when(is_object, bad_fields).otherwise(F.array().cast("array<string>"))
-    corrupt = not_json | (F.size(bad_fields) > 0)
-    return F.struct(*values, corrupt.alias("corrupt"), not_json.alias("not_json"),
-                    bad_fields.alias("bad_fields"))
+    not_json = ~F.col("__empty") & ~is_object
+    stage4 = stage3.select(*keep, *values, not_json.alias("not_json"), bad_fields.alias("bad_fields"))
+    return stage4.withColumn("corrupt", F.col("not_json") | (F.size("bad_fields") > 0))

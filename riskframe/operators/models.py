@@ -211,3 +211,9 @@ def model_summary(model: PipelineModel) -> dict:
     rf = model.stages[-1]
     return {"num_trees": int(rf.getNumTrees), "max_depth": int(rf.getOrDefault("maxDepth")),
             "num_features": int(rf.numFeatures), "num_classes": int(rf.numClasses)}
+
+
+def positive_probability(df: DataFrame, vector_col: str = "probability", index: int = 1,
+                         out: str = "p1") -> DataFrame:
+    """Replace a class-probability vector by its element at ``index`` (class 1 by default)."""
+    return df.withColumn(out, vector_to_array(vector_col)[index]).drop(vector_col)

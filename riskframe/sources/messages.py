@@ -71,7 +71,7 @@ def message_stream_source(spark: SparkSession, fmt: str = "parquet", path: str |
     if path is None:
         raise ValueError("a file source needs a path")
     folder = path
-    if os.path.splitext(path)[1]:
+    if path.endswith(f".{fmt}"):
         folder = os.path.dirname(path)
         options.setdefault("pathGlobFilter", os.path.basename(path))
     reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).options(**options)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import risk_label
+from riskframe.session import spread
 from riskframe.spec import HEART, RecordSpec
 
 SPLIT_SEED = 42
@@ -37,6 +38,9 @@ class ForestParams:
     bootstrap: bool = True
     subsampling_rate: float = 1.0
     feature_subset_strategy: str = "auto"
+    # Execution settings: memory for node statistics per pass, and node-id caching.
+    max_memory_mb: int = 256
+    cache_node_ids: bool = False
 
 
 def labelled_records(valid: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
@@ -170,23 +174,36 @@ def forest(params: ForestParams = ForestParams(), label: str = "heart_disease")
     return RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=params.num_trees, maxDepth=params.max_depth,
         seed=params.seed, impurity=params.impurity, maxBins=params.max_bins, bootstrap=params.bootstrap,
-        subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset_strategy)
+        subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset_strategy,
+        maxMemoryInMB=params.max_memory_mb, cacheNodeIds=params.cache_node_ids)
+
+
+def training_rows(train: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
+    """Labelled rows with a double label, spread over the cluster and cached for the fit's passes."""
+    data = labelled_records(train, spec).withColumn(spec.label, F.col(spec.label).cast("double"))
+    return spread(data).persist()
 
 
 def fit_forest(train: DataFrame, spec: RecordSpec = HEART, params: ForestParams = ForestParams()) -> PipelineModel:
     """Fit the encoders and a random forest on labelled training rows."""
-    data = labelled_records(train, spec).withColumn(spec.label, F.col(spec.label).cast("double"))
-    stages = encoder_stages(fit_category_labels(data, spec), spec)
-    return Pipeline(stages=stages + [forest(params, spec.label)]).fit(data)
+    data = training_rows(train, spec)
+    try:
+        stages = encoder_stages(fit_category_labels(data, spec), spec)
+        return Pipeline(stages=stages + [forest(params, spec.label)]).fit(data)
+    finally:
+        data.unpersist()
 
 
 def fit_logistic(train: DataFrame, spec: RecordSpec = HEART, reg_param: float = 0.01,
                  max_iter: int = 100) -> PipelineModel:
     """Fit the encoders and a logistic regression, the alternative classifier."""
-    data = labelled_records(train, spec).withColumn(spec.label, F.col(spec.label).cast("double"))
-    lr = LogisticRegression(featuresCol="features", labelCol=spec.label, regParam=reg_param, maxIter=max_iter)
-    stages = encoder_stages(fit_category_labels(data, spec), spec)
-    return Pipeline(stages=stages + [lr]).fit(data)
+    data = training_rows(train, spec)
+    try:
+        lr = LogisticRegression(featuresCol="features", labelCol=spec.label, regParam=reg_param, maxIter=max_iter)
+        stages = encoder_stages(fit_category_labels(data, spec), spec)
+        return Pipeline(stages=stages + [lr]).fit(data)
+    finally:
+        data.unpersist()
 
 
 def score_batch(model: PipelineModel, df: DataFrame, keep: list[str] | None = None,

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from riskframe.functions.json_codec import encode_record
 from riskframe.operators.intake import duplicate_upload_files, rejected_row_summary
-from riskframe.session import new_run_dir, read_table
+from riskframe.session import new_run_dir, read_table, spread
 from riskframe.sources import csv_lines as csv
 from riskframe.sources.sinks import message_sink
 from riskframe.spec import HEART, RecordSpec
@@ -30,7 +30,7 @@ PUBLISHED_SCHEMA = T.StructType([
 
 
 def upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LINES_TABLE)
+    return spread(read_table(spark, tables_dir, LINES_TABLE))
 
 
 def csv_scan_raw_job(spark, tables_dir):

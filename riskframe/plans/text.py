@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.text import tokens
 from riskframe.operators import text as tx
-from riskframe.session import read_table
+from riskframe.session import read_table, spread
 
 REVIEWS_TABLE = "review_texts"
 
 
 def reviews(spark, tables_dir) -> DataFrame:
-    return read_table(spark, tables_dir, REVIEWS_TABLE)
+    return spread(read_table(spark, tables_dir, REVIEWS_TABLE))
 
 
 def filtered_tokens(spark, tables_dir, labelled_only: bool = False) -> DataFrame:

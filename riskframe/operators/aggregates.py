@@ -105,7 +105,7 @@ def risk_correlations(df: DataFrame, cols: list[str] | None = None) -> DataFrame
         if a == b:
             r = F.when(r.isNotNull(), F.lit(1.0))
         else:
-            r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+            r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
         aggs.append(r.alias(f"r__{key}"))
     row = data.agg(*aggs)
     entries = []

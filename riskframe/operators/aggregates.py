@@ -168,33 +168,46 @@ def stats_report(df: DataFrame) -> DataFrame:
     rows (null label left out), ``probabilidad_promedio`` is the mean of
     non-null probability to 4 decimals (0.0 when none), and
     ``distribucion_por_sexo`` maps sex to a map of label to rows, leaving out
-    null or empty sex or label. One grouped pass over the store feeds all four;
-    the grouped rows are few (sexes times labels), and the mean is recombined
-    from sums and counts.
+    null or empty sex or label.
+
+    One scan: a grouped aggregate by (sex, label) with partial aggregation,
+    then one global aggregate over those few grouped rows (sexes times
+    labels) that builds both maps and recombines the mean from sums and
+    counts.
     """
     g = df.groupBy("sex", "prediction_label").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("probability").alias("p_sum"),
         F.count("probability").alias("p_n"),
     )
-    by_label = g.groupBy("prediction_label").agg(F.sum("n").alias("n"))
-    label_map = by_label.agg(F.map_from_entries(F.collect_list(
-        F.when(F.col("prediction_label").isNotNull(), F.struct("prediction_label", "n")))).alias("m"))
-    totals = g.agg(F.sum("n").alias("total"), F.sum("p_sum").alias("p_sum"), F.sum("p_n").alias("p_n"))
-    keep = (F.col("sex").isNotNull() & (F.col("sex") != "")
-            & F.col("prediction_label").isNotNull() & (F.col("prediction_label") != ""))
-    inner = g.filter(keep).groupBy("sex").agg(
-        F.map_from_entries(F.collect_list(F.struct("prediction_label", "n"))).alias("labels"))
-    sex_map = inner.agg(F.map_from_entries(F.collect_list(F.struct("sex", "labels"))).alias("m"))
-    mean = F.coalesce(round_half_up(F.try_divide(F.col("p_sum"), F.col("p_n")), 4),
-                      F.lit(0.0))
-    return totals.select(
-        F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total_pacientes"),
-        F.coalesce(label_map.select("m").scalar(), F.create_map().cast("map<string,bigint>"))
-        .alias("distribucion_riesgo"),
+    rows = g.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"),
+        F.sum("p_sum").alias("p_sum"),
+        F.sum("p_n").alias("p_n"),
+        F.collect_list(F.struct("sex", "prediction_label", "n")).alias("rows"),
+    )
+    groups = F.col("rows")
+    labelled = F.filter(groups, lambda r: r["prediction_label"].isNotNull())
+    labels = F.array_distinct(F.transform(labelled, lambda r: r["prediction_label"]))
+
+    def label_total(items, lab):
+        return F.aggregate(F.filter(items, lambda r: r["prediction_label"] == lab), F.lit(0).cast("bigint"),
+                           lambda acc, r: acc + r["n"])
+
+    label_map = F.map_from_arrays(labels, F.transform(labels, lambda lab: label_total(labelled, lab)))
+    kept = F.filter(groups, lambda r: r["sex"].isNotNull() & (r["sex"] != "")
+                    & r["prediction_label"].isNotNull() & (r["prediction_label"] != ""))
+    sexes = F.array_distinct(F.transform(kept, lambda r: r["sex"]))
+    inner = F.transform(sexes, lambda sx: F.map_from_entries(F.transform(
+        F.filter(kept, lambda r: r["sex"] == sx),
+        lambda r: F.struct(r["prediction_label"].alias("k"), r["n"].alias("v")))))
+    sex_map = F.map_from_arrays(sexes, inner)
+    mean = F.coalesce(round_half_up(F.try_divide(F.col("p_sum"), F.col("p_n")), 4), F.lit(0.0))
+    return rows.select(
+        F.col("total").alias("total_pacientes"),
+        label_map.alias("distribucion_riesgo"),
         mean.alias("probabilidad_promedio"),
-        F.coalesce(sex_map.select("m").scalar(),
-                   F.create_map().cast("map<string,map<string,bigint>>")).alias("distribucion_por_sexo"),
+        sex_map.alias("distribucion_por_sexo"),
     )
 
 
@@ -204,22 +217,25 @@ def risk_summary_report(df: DataFrame, limit: int = 20) -> DataFrame:
     ``alertas_activas`` counts the newest ``min(limit, 100)`` risk rows,
     ``promedios_clinicos`` maps each clinical field to its mean over those rows
     (empty when there are none), ``ultimo_procesado`` is the newest time of any
-    label, and ``pacientes_alto_riesgo`` lists those rows newest first.
+    label, and ``pacientes_alto_riesgo`` lists those rows newest first. The
+    page is a top-k; one aggregate over its at most 100 rows gives the count,
+    means and list.
     """
     alerts = latest_n(filter_by_risk(df, "alto"), limit, ALERTS_CAP)
-    means = alerts.agg(F.count(F.lit(1)).alias("alerts"),
-                       *[round_half_up(F.avg(c), 2).alias(c) for c in ALERT_MEAN_FIELDS])
+    ordered = ["position"] + [c for c in alerts.columns if c != "position"]
+    page = alerts.agg(
+        F.count(F.lit(1)).alias("alerts"),
+        *[round_half_up(F.avg(c), 2).alias(c) for c in ALERT_MEAN_FIELDS],
+        F.transform(F.sort_array(F.collect_list(F.struct(*ordered))),
+                    lambda r: r.dropFields("position")).alias("rows"),
+    )
     entries = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in ALERT_MEAN_FIELDS])
     mean_map = F.when(F.col("alerts") > 0, F.map_from_entries(entries)).otherwise(
         F.create_map().cast("map<string,double>"))
-    ordered = ["position"] + [c for c in alerts.columns if c != "position"]
-    page = alerts.agg(F.transform(F.sort_array(F.collect_list(F.struct(*ordered))),
-                                  lambda r: r.dropFields("position")).alias("rows"))
-    page_rows = page.select("rows").scalar()
     newest = df.agg(F.max("timestamp")).scalar()
-    return means.select(
+    return page.select(
         F.col("alerts").alias("alertas_activas"),
         mean_map.alias("promedios_clinicos"),
         newest.alias("ultimo_procesado"),
-        F.coalesce(page_rows, F.array()).alias("pacientes_alto_riesgo"),
+        F.col("rows").alias("pacientes_alto_riesgo"),
     )

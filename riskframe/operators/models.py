@@ -164,6 +164,14 @@ def complete_numbers(spec: RecordSpec = HEART) -> F.Column:
     return ok
 
 
+def complete_record(spec: RecordSpec = HEART) -> F.Column:
+    """True when no record field is null and no number is NaN."""
+    ok = complete_numbers(spec)
+    for f in spec.fields:
+        ok = ok & F.col(f.name).isNotNull()
+    return ok
+
+
 def assemble_features(model: PipelineModel, df: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
     out = model.transform(df)
     return out.select("line_id", vector_to_array("features").alias("features"),
@@ -210,11 +218,12 @@ def score_batch(model: PipelineModel, df: DataFrame, keep: list[str] | None = No
                 spec: RecordSpec = HEART) -> DataFrame:
     """Score records: class-1 probability, 0/1 prediction, risk label and ``complete``.
 
-    Incomplete rows are scored, not dropped. The prediction is 1.0 exactly
-    when class 1 has the larger probability. No vector column is returned.
+    Incomplete rows (a null field, or a NaN number) are scored, not dropped,
+    with ``complete`` false. The prediction is 1.0 exactly when class 1 has
+    the larger probability. No vector column is returned.
     """
     keep = list(df.columns) if keep is None else keep
-    scored = model.transform(df.withColumn("__complete", complete_numbers(spec)))
+    scored = model.transform(df.withColumn("__complete", complete_record(spec)))
     p1 = vector_to_array("probability")[1]
     p0 = vector_to_array("probability")[0]
     prediction = F.when(p1 > p0, F.lit(1.0)).otherwise(F.lit(0.0))

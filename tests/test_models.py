@@ -66,9 +66,13 @@ def test_forest_scores_and_round_trip(spark, sf001, tmp_path):
     model = ml.fit_forest(train, params=SMALL)
     summary = ml.model_summary(model)
     assert summary["num_trees"] == 10 and summary["num_classes"] == 2
-    records = C.normalize_records(jobs.upload_lines(spark, sf001)).drop("complete")
+    typed = C.normalize_records(jobs.upload_lines(spark, sf001))
+    records = typed.drop("complete")
     scored = ml.score_batch(model, records, keep=["line_id"])
     assert scored.count() == records.count()
+    flags = scored.select("line_id", "complete").join(
+        typed.select("line_id", F.col("complete").alias("typed_complete")), "line_id")
+    assert flags.filter(F.col("complete") != F.col("typed_complete")).count() == 0
     bad = scored.filter((F.col("probability") < 0) | (F.col("probability") > 1)
                         | ((F.col("prediction") == 1.0) != (F.col("probability") > 0.5))).count()
     assert bad == 0

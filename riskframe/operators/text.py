@@ -59,9 +59,11 @@ def hashing_tf(df: DataFrame, key: str = "review_id", col: str = "tokens",
         key, F.col("e.bucket").cast("int").alias("bucket"), F.col("e.count").cast("double").alias("count"))
 
 
-def term_counts(filtered: DataFrame, key: str = "review_id", col: str = "tokens") -> DataFrame:
-    """Occurrences of each term in each document: one row per (document, term)."""
-    return filtered.select(key, F.explode(col).alias("term")).groupBy(key, "term").agg(
+def term_counts(filtered: DataFrame, key: str = "review_id", col: str = "tokens",
+                carry: list[str] | None = None) -> DataFrame:
+    """Occurrences of each term in each document: one row per (document, term), with ``carry`` columns."""
+    carry = list(carry or [])
+    return filtered.select(key, *carry, F.explode(col).alias("term")).groupBy(key, *carry, "term").agg(
         F.count(F.lit(1)).alias("n"))
 
 
@@ -101,7 +103,7 @@ def naive_bayes_terms(filtered: DataFrame, label: str = "sentimiento", key: str
     """
     docs = filtered.filter(F.col(label).isNotNull())
     idf = tf_idf(docs, key, col)
-    per_doc = term_counts(docs, key, col).join(docs.select(key, label), key)
+    per_doc = term_counts(docs, key, col, carry=[label])
     weights = (per_doc.groupBy(label, "term").agg(F.sum("n").alias("n"))
                .join(idf.select("term", "idf"), "term")
                .select(label, "term", (F.col("n") * F.col("idf")).alias("w")))

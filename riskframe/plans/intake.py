@@ -58,21 +58,32 @@ def encode_messages_job(spark, tables_dir):
     return encode_messages(csv.normalize_records(upload_lines(spark, tables_dir)))
 
 
-def write_validation(valid: DataFrame, rejected: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write valid records and rejected lines with their reasons under ``out_dir``."""
-    valid_path = os.path.join(out_dir, "valid")
-    rejected_path = os.path.join(out_dir, "rejected")
-    valid.write.mode("overwrite").parquet(valid_path)
-    rejected.write.mode("overwrite").parquet(rejected_path)
-    return valid_path, rejected_path
+CHECKED_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType(), True), T.StructField("file_name", T.StringType(), True),
+     T.StructField("line_no", T.IntegerType(), True)]
+    + list(HEART.schema.fields)
+    + [T.StructField("reasons", T.ArrayType(T.StringType()), True),
+       T.StructField("outcome", T.StringType(), True)])
+
+
+def write_validation(lines: DataFrame, out_dir: str, spec: RecordSpec = HEART) -> tuple[DataFrame, DataFrame]:
+    """Type and check every line once, write valid and rejected lines, and return both as written.
+
+    One pass writes ``out_dir/checked`` partitioned by outcome, so valid
+    records (``outcome=valid``) and rejected lines with their reasons
+    (``outcome=rejected``) come from the same parse.
+    """
+    path = os.path.join(out_dir, "checked")
+    csv.checked_lines(lines, spec).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    written = lines.sparkSession.read.schema(CHECKED_SCHEMA).parquet(path)
+    return csv.valid_part(written, spec), csv.rejected_part(written)
 
 
 def reject_invalid_records_job(spark, tables_dir, out_dir: str | None = None):
-    """Split typed lines into valid and rejected rows; write both; return the rejected ones."""
+    """Check every line; write valid and rejected rows; return the rejected ones as written."""
     out_dir = out_dir or new_run_dir(spark, "validation")
-    valid, rejected = csv.split_valid_rejected(upload_lines(spark, tables_dir))
-    _, rejected_path = write_validation(valid, rejected, out_dir)
-    return spark.read.parquet(rejected_path)
+    _, rejected = write_validation(upload_lines(spark, tables_dir), out_dir)
+    return rejected
 
 
 def rejected_row_summary_job(spark, tables_dir):
@@ -91,14 +102,12 @@ def publish_records(lines: DataFrame, out_dir: str, fmt: str = "parquet", target
     ``options``; otherwise to the ``target`` folder (by default under
     ``out_dir``). Returns the paths written and the count of messages sent.
     """
-    valid, rejected = csv.split_valid_rejected(lines, spec)
-    valid_path, rejected_path = write_validation(valid, rejected, out_dir)
-    written = lines.sparkSession.read.parquet(valid_path)
-    messages = written.select("line_id", encode_record(spec).alias("value"))
+    valid, _ = write_validation(lines, out_dir, spec)
+    messages = valid.select("line_id", encode_record(spec).alias("value"))
     target = target or os.path.join(out_dir, "messages")
     message_sink(messages, fmt, target, options)
-    sent = written.count()
-    return {"valid": valid_path, "rejected": rejected_path, "messages": target, "sent": sent}
+    sent = valid.count()
+    return {"checked": os.path.join(out_dir, "checked"), "messages": target, "sent": sent}
 
 
 def publish_csv_records_job(spark, tables_dir, out_dir: str | None = None):

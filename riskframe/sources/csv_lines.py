@@ -131,22 +131,37 @@ def normalize_records(lines: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
     return rows.select(*LINE_KEYS, *spec.names, complete.alias("complete"))
 
 
-def split_valid_rejected(lines: DataFrame, spec: RecordSpec = HEART) -> tuple[DataFrame, DataFrame]:
-    """Split typed lines into valid records and rejected lines with their reasons.
+def checked_lines(lines: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
+    """Typed lines with ``reasons`` and ``outcome`` (``valid`` or ``rejected``).
 
     A line is rejected when it is shorter than its header or a number field
     present in the header failed to parse. ``reasons`` lists the failed
-    fields, sorted, plus ``short_row``. Valid and rejected rows together are
-    exactly the non-empty data lines.
+    fields, sorted, plus ``short_row``; it is empty for valid lines.
     """
     rows = typed_lines(lines, spec)
     reasons = F.array_sort(F.concat(
         F.col("failed"), F.when(F.col("short_row"), F.array(F.lit("short_row"))).otherwise(
             F.array().cast("array<string>"))))
     rows = rows.withColumn("reasons", reasons)
-    valid = rows.filter(F.size("reasons") == 0).select(*LINE_KEYS, *spec.names)
-    rejected = rows.filter(F.size("reasons") > 0).select(*LINE_KEYS, "reasons")
-    return valid, rejected
+    outcome = F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
+    return rows.select(*LINE_KEYS, *spec.names, "reasons", outcome.alias("outcome"))
+
+
+def valid_part(checked: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
+    return checked.filter(F.col("outcome") == "valid").select(*LINE_KEYS, *spec.names)
+
+
+def rejected_part(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("outcome") == "rejected").select(*LINE_KEYS, "reasons")
+
+
+def split_valid_rejected(lines: DataFrame, spec: RecordSpec = HEART) -> tuple[DataFrame, DataFrame]:
+    """Split typed lines into valid records and rejected lines with their reasons.
+
+    Valid and rejected rows together are exactly the non-empty data lines.
+    """
+    checked = checked_lines(lines, spec)
+    return valid_part(checked, spec), rejected_part(checked)
 
 
 def reject_reasons(spec: RecordSpec = HEART) -> list[str]:

@@ -42,12 +42,17 @@ def decode_record(df: DataFrame, value: str, spec: RecordSpec, keep: list[str])
     # parse_json stops after the first value, so also require that the whole
     # text is exactly one JSON value: wrapped in brackets it must be a
     # one-element array.
-    stage1 = df.select(
-        *keep,
+    parsed = F.struct(
+        *[F.col(k) for k in keep],
         F.try_parse_json(text).alias("__v"),
         (text.isNull() | (F.length(text) == 0)).alias("__empty"),
         F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)).alias("__whole"),
     )
+    # The parsed value leaves through a one-row generator: a later filter on a
+    # decoded column then stops above the parse instead of being pushed below
+    # it, where substituting the aliases would parse the text once per
+    # reference (and below any repartition of the input).
+    stage1 = df.select(F.inline(F.array(parsed)))
     stage2 = stage1.select(
         *keep, "__empty",
         (F.col("__v").isNotNull() & F.schema_of_variant("__v").startswith("OBJECT") & F.col("__whole"))
@@ -68,17 +73,17 @@ def decode_record(df: DataFrame, value: str, spec: RecordSpec, keep: list[str])
         absent = kind.isNull() | (kind == "VOID")
         number = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
         if f.kind == "int":
-            parsed = F.try_variant_get(fv, "$", "int")
-            ok = kind.isin(*_INTEGRAL) & parsed.isNotNull()
+            parsed_value = F.try_variant_get(fv, "$", "int")
+            ok = kind.isin(*_INTEGRAL) & parsed_value.isNotNull()
         elif f.kind == "double":
-            parsed = F.try_variant_get(fv, "$", "double")
+            parsed_value = F.try_variant_get(fv, "$", "double")
             ok = number
         else:
-            parsed = F.try_variant_get(fv, "$", "string")
+            parsed_value = F.try_variant_get(fv, "$", "string")
             ok = (kind == "STRING") | number | (kind == "BOOLEAN")
         good = is_object & ~absent & ok
         bad = is_object & ~absent & ~ok
-        values.append(F.when(good, parsed).cast(f.spark_type).alias(f.name))
+        values.append(F.when(good, parsed_value).cast(f.spark_type).alias(f.name))
         bad_flags.append(F.when(bad, F.lit(f.name)))
     bad_fields = F.array_sort(F.filter(F.array(*bad_flags), lambda x: x.isNotNull()))
     bad_fields = F.when(is_object, bad_fields).otherwise(F.array().cast("array<string>"))

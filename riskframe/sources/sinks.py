@@ -59,8 +59,21 @@ def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet")
         df.unpersist()
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether a path exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_batches(spark, target: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """Read all batch folders written by :func:`write_batch`, without the ``batch_id`` column."""
+    """Read all batch folders written by :func:`write_batch`, without the ``batch_id`` column.
+
+    With a schema, a target that never received a non-empty batch reads as
+    an empty table.
+    """
+    if schema is not None and not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)

@@ -18,7 +18,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.json_codec import decode_record
@@ -66,9 +66,12 @@ def model_scored(decoded: DataFrame, model: PipelineModel, spec: RecordSpec = HE
     return scored.withColumn("score_source", F.lit("model"))
 
 
-def stamp_processing_time(df: DataFrame) -> DataFrame:
-    """Add ``timestamp``: in a stream, one value per micro-batch (its batch time)."""
-    return df.withColumn("timestamp", F.current_timestamp())
+def stamp_processing_time(df: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Add ``timestamp``: in a stream, one value per micro-batch (its batch time).
+
+    ``clock`` replaces the current time, for example to replay a fixed time.
+    """
+    return df.withColumn("timestamp", F.current_timestamp() if clock is None else clock)
 
 
 def batch_writer(target: str, fmt: str = "parquet"):
@@ -78,12 +81,36 @@ def batch_writer(target: str, fmt: str = "parquet"):
     return write
 
 
+QUARANTINE_DETAILS = ["key", "value", "not_json", "bad_fields"]
+
+
+def diverting_writer(target: str, quarantine: str, fmt: str = "parquet"):
+    """A ``foreachBatch`` function storing readable rows and diverting corrupt ones to a quarantine table.
+
+    Both outputs are overwritten by batch id, so a rerun batch stays exact in
+    both; a quarantined message never reaches the store.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            stored = batch.filter(~F.col("corrupt")).drop(*QUARANTINE_DETAILS)
+            held = batch.filter(F.col("corrupt")).select(
+                "record_id", F.col("key").alias("device"), "value",
+                F.when(F.col("not_json"), F.lit("not_json")).otherwise(F.lit("bad_fields")).alias("reason"),
+                "bad_fields")
+            write_batch(stored, target, batch_id, fmt)
+            write_batch(held, quarantine, batch_id, fmt)
+        finally:
+            batch.unpersist()
+    return write
+
+
 def start_to_folder(stream: DataFrame, paths: StreamPaths, trigger: dict | None = None,
-                    output_mode: str = "append", query_name: str | None = None):
+                    output_mode: str = "append", query_name: str | None = None, writer_fn=None):
     """Start a stream writing micro-batch folders under ``paths.output``, checkpointed at ``paths.checkpoint``."""
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(batch_writer(paths.output)))
+              .foreachBatch(writer_fn or batch_writer(paths.output)))
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -102,29 +129,41 @@ def run_to_end(query, timeout_s: float | None = None) -> None:
 
 def consumer_stream(spark: SparkSession, source_path: str, model: PipelineModel | None = None,
                     topic: str = "cardio.intake", fmt: str = "parquet", options: dict | None = None,
-                    dedupe_positions: bool = True, spec: RecordSpec = HEART) -> DataFrame:
+                    dedupe_positions: bool = True, spec: RecordSpec = HEART,
+                    keep_details: bool = False) -> DataFrame:
     """The consumer's streaming plan, from source to stamped rows ready to store.
 
     ``model=None`` scores by the record's own label. The model, if given, is
-    loaded once by the caller before the stream starts.
+    loaded once by the caller before the stream starts. ``keep_details``
+    keeps the device key, the raw value and the decode details that a
+    quarantine table needs.
     """
     raw = message_stream_source(spark, fmt, source_path, options, topic)
     messages = source_messages(raw, dedupe_positions)
-    decoded = decoded_stream(messages, spec)
+    extra = ["key", "value"] if keep_details else []
+    decoded = decode_record(messages, "value", spec, ["record_id", *extra])
+    details = QUARANTINE_DETAILS if keep_details else []
     if model is None:
         scored = label_scored(decoded, spec)
         cols = [*STORE_COLUMNS, "probability", "prediction_label", "score_source"]
     else:
         scored = model_scored(decoded, model, spec)
         cols = [*STORE_COLUMNS, "complete", "probability", "prediction", "prediction_label", "score_source"]
-    return stamp_processing_time(scored.select(*cols))
+    return stamp_processing_time(scored.select(*cols, *details))
 
 
 def run_consumer(spark: SparkSession, source_path: str, paths: StreamPaths, model: PipelineModel | None = None,
-                 options: dict | None = None, timeout_s: float | None = 600, **kw) -> str:
-    """Run the consumer until the source is drained (``availableNow``); returns the output folder."""
-    stream = consumer_stream(spark, source_path, model, options=options, **kw)
-    run_to_end(start_to_folder(stream, paths), timeout_s)
+                 options: dict | None = None, timeout_s: float | None = 600, quarantine: str | None = None,
+                 **kw) -> str:
+    """Run the consumer until the source is drained (``availableNow``); returns the output folder.
+
+    With ``quarantine``, messages whose value breaks the schema go to that
+    folder with their reason instead of the store. Calling it again with the
+    same ``paths`` resumes from the checkpoint.
+    """
+    stream = consumer_stream(spark, source_path, model, options=options, keep_details=quarantine is not None, **kw)
+    writer_fn = diverting_writer(paths.output, quarantine) if quarantine else None
+    run_to_end(start_to_folder(stream, paths, writer_fn=writer_fn), timeout_s)
     return paths.output
 
 

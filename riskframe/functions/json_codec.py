@@ -42,17 +42,12 @@ def decode_record(df: DataFrame, value: str, spec: RecordSpec, keep: list[str])
     # parse_json stops after the first value, so also require that the whole
     # text is exactly one JSON value: wrapped in brackets it must be a
     # one-element array.
-    parsed = F.struct(
-        *[F.col(k) for k in keep],
+    stage1 = df.select(
+        *keep,
         F.try_parse_json(text).alias("__v"),
         (text.isNull() | (F.length(text) == 0)).alias("__empty"),
         F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)).alias("__whole"),
     )
-    # The parsed value leaves through a one-row generator: a later filter on a
-    # decoded column then stops above the parse instead of being pushed below
-    # it, where substituting the aliases would parse the text once per
-    # reference (and below any repartition of the input).
-    stage1 = df.select(F.inline(F.array(parsed)))
     stage2 = stage1.select(
         *keep, "__empty",
         (F.col("__v").isNotNull() & F.schema_of_variant("__v").startswith("OBJECT") & F.col("__whole"))
@@ -88,5 +83,13 @@ def decode_record(df: DataFrame, value: str, spec: RecordSpec, keep: list[str])
     bad_fields = F.array_sort(F.filter(F.array(*bad_flags), lambda x: x.isNotNull()))
     bad_fields = F.when(is_object, bad_fields).otherwise(F.array().cast("array<string>"))
     not_json = ~F.col("__empty") & ~is_object
-    stage4 = stage3.select(*keep, *values, not_json.alias("not_json"), bad_fields.alias("bad_fields"))
-    return stage4.withColumn("corrupt", F.col("not_json") | (F.size("bad_fields") > 0))
+    corrupt = not_json | (F.size(bad_fields) > 0)
+    # Every output column leaves through a one-row generator. Later plans then
+    # refer to plain generator outputs: a filter on a decoded column stays
+    # above the decoding instead of being pushed into the projections (where
+    # substituting the aliases would repeat the parse once per reference),
+    # and the optimizer never sees the field expressions copied into other
+    # operators.
+    decoded = F.struct(*[F.col(k) for k in keep], *values, not_json.alias("not_json"),
+                       bad_fields.alias("bad_fields"), corrupt.alias("corrupt"))
+    return stage3.select(F.inline(F.array(decoded)))

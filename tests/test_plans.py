@@ -37,3 +37,14 @@ def test_counts_read_no_columns(spark, sf001):
 def test_no_python_per_row(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_filter_on_decoded_columns_does_not_parse_again(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from riskframe.operators import topic as tp
+
+    msgs = spark.read.parquet(f"{sf001}/intake_messages.parquet")
+    plan = _plan(tp.decoded_messages(msgs).filter(F.col("corrupt")).select("record_id"))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("parse_json" in line for line in filters)

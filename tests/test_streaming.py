@@ -81,3 +81,16 @@ def test_upload_stream_publishes_like_the_batch_job(spark, sf0001, tmp_path):
     batch = spark.read.parquet(result["messages"])
     assert result["sent"] == batch.count() == streamed.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_diverted_quarantine_equals_batch_quarantine(spark, sf0001, tmp_path):
+    from riskframe.plans.topic import quarantine_corrupt_messages_job
+
+    out = str(tmp_path / "q")
+    streamed = quarantine_corrupt_messages_job(spark, sf0001, out)
+    msgs = spark.read.parquet(os.path.join(sf0001, "intake_messages.parquet"))
+    batch = tp.quarantine(tp.decoded_messages(msgs, topic=TOPIC))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    stored = read_batches(spark, os.path.join(out, "consumer", "output"))
+    assert stored.filter(F.col("corrupt")).count() == 0
+    assert stored.count() + streamed.count() == _batch_fallback(spark, sf0001).count()

@@ -181,3 +181,27 @@ SELECT sentimiento AS label, count(*) AS reviews,
 FROM review_texts WHERE sentimiento IS NOT NULL
 GROUP BY sentimiento
 """
+
+DUPLICATE_UPLOAD_FILES = """
+WITH f AS (
+  SELECT file_name, count(*) AS lines,
+         string_agg(CAST(line_no AS VARCHAR) || chr(1) || line, chr(2) ORDER BY line_no) AS content
+  FROM intake_csv_lines GROUP BY file_name
+), g AS (
+  SELECT content, lines, min(file_name) AS first_file, count(*) AS files_in_group
+  FROM f GROUP BY content, lines HAVING count(*) >= 2
+)
+SELECT f.file_name, g.first_file, g.files_in_group, f.lines
+FROM f JOIN g ON f.content = g.content AND f.lines = g.lines
+"""
+
+TOKENIZE = """
+WITH t AS (
+  SELECT review_id,
+    regexp_replace(lower(coalesce(texto_limpio, '')), '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS s
+  FROM review_texts
+)
+SELECT review_id,
+  CASE WHEN s = '' THEN CAST([] AS VARCHAR[]) ELSE string_split_regex(s, '[ \\t\\n\\r\\f\\v]+') END AS tokens
+FROM t
+"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -81,10 +80,6 @@ def read_batches(spark, target: str, schema=None, fmt: str = "parquet") -> DataF
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
-def empty_like(spark, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def save_model(model, path: str) -> str:
     """Save a fitted pipeline, replacing any model already at the path."""
     model.write().overwrite().save(path)

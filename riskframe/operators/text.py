@@ -100,17 +100,29 @@ def naive_bayes_terms(filtered: DataFrame, label: str = "sentimiento", key: str
     reported for every class: the K class labels (a model-sized list) reach
     each term row through a scalar subquery, then the observed weights join
     on (class, term).
+
+    The per-document term counts feed several aggregates (document
+    frequencies, class weights, the vocabulary size), so they are written
+    once as a table under the session's shared work folder and read back,
+    rather than tokenized again for each.
     """
+    from riskframe.session import new_run_dir
+
+    spark = filtered.sparkSession
     docs = filtered.filter(F.col(label).isNotNull())
-    idf = tf_idf(docs, key, col)
-    per_doc = term_counts(docs, key, col, carry=[label])
+    total_docs = docs.select(F.count(F.lit(1))).scalar()
+    counts_path = new_run_dir(spark, "term-counts")
+    term_counts(docs, key, col, carry=[label]).write.parquet(counts_path)
+    per_doc = spark.read.parquet(counts_path)
+    doc_freq = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    idf = doc_freq.select(
+        "term", F.log((total_docs.cast("double") + 1.0) / (F.col("doc_freq").cast("double") + 1.0)).alias("idf"))
     weights = (per_doc.groupBy(label, "term").agg(F.sum("n").alias("n"))
-               .join(idf.select("term", "idf"), "term")
+               .join(idf, "term")
                .select(label, "term", (F.col("n") * F.col("idf")).alias("w")))
     classes = docs.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
-    total_docs = docs.select(F.count(F.lit(1))).scalar()
     k = classes.select(F.count(F.lit(1))).scalar()
-    vocab = idf.select(F.count(F.lit(1))).scalar()
+    vocab = doc_freq.select(F.count(F.lit(1))).scalar()
     class_w = weights.groupBy(label).agg(F.sum("w").alias("w_c"))
     class_rows = classes.join(class_w, label, "left").select(
         F.struct(F.col(label).alias("label"), "n_c", F.coalesce("w_c", F.lit(0.0)).alias("w_c")).alias("c"))

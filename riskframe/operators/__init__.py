@@ -1,0 +1 @@
+"""DataFrame operators: store filters and reports, aggregates, evaluation, quality reports, models, text."""

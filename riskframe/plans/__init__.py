@@ -1,0 +1 @@
+"""Jobs taking (spark, tables_dir) that read the tables and return a DataFrame, one per query."""

@@ -1,0 +1 @@
+"""Sources and sinks: upload lines, the record topic, the prediction store, messages, documents, models."""

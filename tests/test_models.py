@@ -22,6 +22,7 @@ def _records(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
+# Records made up for the test.
 def _row(i, sex="M", cpt="ASY", ecg="Normal", angina="N", slope="Up", hd=1, age=50):
     return (i, age, sex, cpt, 130, 200, 0, ecg, 150, angina, 1.0, slope, hd)
 

@@ -18,6 +18,7 @@ from riskframe.spec import PREDICTION_SCHEMA
 T0 = datetime(2025, 3, 1, 10, 0, tzinfo=timezone.utc)
 
 
+# Stored predictions made up for the test; they describe no real patient.
 def _doc(i, sex="M", label="riesgo", prob=0.7, ts=T0, hd=1, pred=1.0, age=50, chol=200, max_hr=150):
     return (f"id{i:04d}", age, sex, "ASY", 130, chol, 0, "Normal", max_hr, "N", 1.0, "Up", hd,
             prob, pred, label, ts)

@@ -11,6 +11,7 @@ from riskframe.operators import text as tx
 from riskframe.plans.text import filtered_tokens
 
 REVIEWS = "review_id bigint, texto_limpio string, sentimiento string"
+# Reviews below are made up for the test.
 THREE = [(1, "Muy BUENO  bueno servicio", "pos"), (2, "el servicio no es bueno", "neg"),
          (3, "excelente servicio", "pos")]
 

@@ -48,3 +48,17 @@ def test_filter_on_decoded_columns_does_not_parse_again(spark, sf001):
     plan = _plan(tp.decoded_messages(msgs).filter(F.col("corrupt")).select("record_id"))
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("parse_json" in line for line in filters)
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
+    for job in (topic.device_message_volume_job, store_reports.replayed_record_counts_job,
+                text.text_term_counts_job):
+        plan = _plan(job(spark, sf001))
+        assert "partial_count" in plan
+
+
+def test_per_partition_order_runs_on_offset_blocks(spark, sf001):
+    plan = _plan(topic.topic_offset_summary_job(spark, sf001))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and any("block" in line for line in windows)
+    assert not any("partition#" in line and "block" not in line and "offset" in line for line in windows)

@@ -40,3 +40,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Number of words; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def labelled_fold(id_col: Column, folds: int, fold: int) -> Column:
+    """Whether an id belongs to one of ``folds`` equal parts, by CRC-32 of the id as text; null belongs to none."""
+    return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -29,6 +29,13 @@ def encode_record(spec: RecordSpec) -> Column:
     return F.to_json(body, {"ignoreNullFields": "false"}).cast("binary")
 
 
+def written_number(text: Column, name: str, value: Column) -> Column:
+    """A number field as its digits stand in the JSON text, such as ``1.50`` or ``1e1``."""
+    written = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda digits: digits.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
+
+
 def decode_record(df: DataFrame, value: str, spec: RecordSpec, keep: list[str]) -> DataFrame:
     """Decode the BINARY or STRING column ``value`` of ``df`` into the spec's fields.
 
@@ -37,25 +44,31 @@ def decode_record(df: DataFrame, value: str, spec: RecordSpec, keep: list[str])
     ``bad_fields`` (sorted names of the wrong-typed fields). The work is
     staged in separate projections so each value is parsed once and each
     field looked up once, whatever the number of fields.
+
+    An object may repeat a key; its last value counts. Spark takes that from
+    a session setting, which is switched on here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(value).cast("string")
     # parse_json stops after the first value, so also require that the whole
-    # text is exactly one JSON value: wrapped in brackets it must be a
-    # one-element array.
+    # text is exactly one JSON value: it must fit as the one element of an
+    # array and as the one value of an object.
     stage1 = df.select(
         *keep,
         F.try_parse_json(text).alias("__v"),
         (text.isNull() | (F.length(text) == 0)).alias("__empty"),
-        F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)).alias("__whole"),
+        (F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+         & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()).alias("__whole"),
+        text.alias("__text"),
     )
     stage2 = stage1.select(
-        *keep, "__empty",
+        *keep, "__empty", "__text",
         (F.col("__v").isNotNull() & F.schema_of_variant("__v").startswith("OBJECT") & F.col("__whole"))
         .alias("__object"),
         *[F.try_variant_get("__v", f"$.{f.name}", "variant").alias(f"__f_{f.name}") for f in spec.fields],
     )
     stage3 = stage2.select(
-        *keep, "__empty", "__object",
+        *keep, "__empty", "__object", "__text",
         *[F.col(f"__f_{f.name}") for f in spec.fields],
         *[F.schema_of_variant(f"__f_{f.name}").alias(f"__t_{f.name}") for f in spec.fields],
     )
@@ -75,6 +88,7 @@ def decode_record(df: DataFrame, value: str, spec: RecordSpec, keep: list[str])
             ok = number
         else:
             parsed_value = F.try_variant_get(fv, "$", "string")
+            parsed_value = F.when(number, written_number(F.col("__text"), f.name, parsed_value)).otherwise(parsed_value)
             ok = (kind == "STRING") | number | (kind == "BOOLEAN")
         good = is_object & ~absent & ok
         bad = is_object & ~absent & ~ok

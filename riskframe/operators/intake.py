@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.sources.csv_lines import reject_reasons, split_valid_rejected
+from riskframe.sources.csv_lines import checked_lines, reject_reasons
 from riskframe.spec import HEART, RecordSpec
 
 
@@ -16,15 +16,12 @@ def rejected_row_summary(lines: DataFrame, spec: RecordSpec = HEART) -> DataFram
     reason with a conditional count; reasons with no line are left out of
     the map.
     """
-    valid, rejected = split_valid_rejected(lines, spec)
-    rows = (valid.select("file_name", F.lit(None).cast("array<string>").alias("reasons"))
-            .unionByName(rejected.select("file_name", "reasons")))
     reasons = reject_reasons(spec)
-    grouped = rows.groupBy("file_name").agg(
+    grouped = checked_lines(lines, spec).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(F.col("reasons").isNull()).alias("valid_rows"),
-        F.count_if(F.col("reasons").isNotNull()).alias("rejected_rows"),
-        *[F.count_if(F.coalesce(F.array_contains("reasons", r), F.lit(False))).alias(f"r__{r}")
+        F.count_if(F.size("reasons") == 0).alias("valid_rows"),
+        F.count_if(F.size("reasons") > 0).alias("rejected_rows"),
+        *[F.count_if(F.array_contains("reasons", r)).alias(f"r__{r}")
           for r in reasons],
     )
     entries = F.array(*[F.struct(F.lit(r).alias("key"), F.col(f"r__{r}").alias("value")) for r in reasons])

@@ -12,18 +12,18 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import risk_label
-from riskframe.session import spread
 from riskframe.spec import HEART, RecordSpec
 
 SPLIT_SEED = 42
 # Share of the md5 key space below this 4-hex-digit bound goes to training (about 80%).
 TRAIN_BOUND = "cccd"
+FIT_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -72,89 +72,44 @@ def _ohe(name: str) -> str:
     return f"{name}_ohe"
 
 
-def _slot(name: str, i: int) -> str:
-    return f"{name}_ohe_{i}"
+def encoder_stages(spec: RecordSpec = HEART) -> list:
+    """Category indexing and one-hot encoding, then the feature assembler, all unfitted.
 
-
-def fit_category_labels(train: DataFrame, spec: RecordSpec = HEART) -> dict[str, list[str]]:
-    """Per categorical field, its training values by falling count, ties by value (code points).
-
-    One grouped pass over the training rows; nulls are not values. The label
-    lists are the model's own parameters, so they are collected.
+    A field with k training values gets indexes 0..k-1 by falling count, ties
+    by value, and k for null or unseen values, and k + 1 one-hot slots. Values
+    are indexed with a constant prefix, because empty text is a category and
+    MLlib does not name a slot by it. In the features numbers come first in
+    spec order, then each field's slots; a null number becomes NaN.
     """
     cats = [f.name for f in spec.categorical_fields]
-    pairs = train.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in cats])).alias("p")).select("p.*")
-    counts = pairs.filter(F.col("value").isNotNull()).groupBy("field", "value").count().collect()
-    labels: dict[str, list[tuple[int, str]]] = {c: [] for c in cats}
-    for row in counts:
-        labels[row["field"]].append((-row["count"], row["value"]))
-    return {c: [v for _, v in sorted(labels[c])] for c in cats}
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def category_statement(labels: dict[str, list[str]]) -> str:
-    """A SQL projection adding ``<field>_idx`` and the one-hot slots of each field.
-
-    A field with k training values gets indexes 0..k-1 and k for null or
-    unseen values, and k + 1 one-hot slots ``<field>_ohe_<i>``.
-    """
-    parts = []
-    for field, values in labels.items():
-        k = len(values)
-        whens = " ".join(f"WHEN {_sql_text(v)} THEN {i}.0D" for i, v in enumerate(values))
-        case = f"CASE `{field}` {whens} ELSE {k}.0D END" if values else f"{k}.0D"
-        parts.append(f"{case} AS `{_idx(field)}`")
-    inner = ", ".join(parts)
-    slots = []
-    for field, values in labels.items():
-        for i in range(len(values) + 1):
-            slots.append(f"IF(`{_idx(field)}` = {i}.0D, 1.0D, 0.0D) AS `{_slot(field, i)}`")
-    return f"SELECT *, {', '.join(slots)} FROM (SELECT *, {inner} FROM __THIS__)"
-
-
-def encoder_stages(labels: dict[str, list[str]], spec: RecordSpec = HEART) -> list:
-    """Category indexing and one-hot encoding as SQL, then the feature assembler.
-
-    Numbers come first in spec order, then each field's one-hot slots. A null
-    number becomes NaN in the features.
-    """
-    from pyspark.ml.feature import SQLTransformer
-
-    nums = [f.name for f in spec.numeric_fields]
-    slots = [_slot(c, i) for c, values in labels.items() for i in range(len(values) + 1)]
-    return [SQLTransformer(statement=category_statement(labels)),
-            VectorAssembler(inputCols=nums + slots, outputCol="features", handleInvalid="keep")]
+    keys = ", ".join(f"concat('=', `{c}`) AS `{c}_key`" for c in cats)
+    indexes, slots = [_idx(c) for c in cats], [_ohe(c) for c in cats]
+    return [
+        SQLTransformer(statement=f"SELECT *, {keys} FROM __THIS__"),
+        StringIndexer(inputCols=[f"{c}_key" for c in cats], outputCols=indexes, handleInvalid="keep",
+                      stringOrderType="frequencyDesc"),
+        OneHotEncoder(inputCols=indexes, outputCols=slots, dropLast=False),
+        VectorAssembler(inputCols=[f.name for f in spec.numeric_fields] + slots, outputCol="features", handleInvalid="keep"),
+    ]
 
 
 def fit_encoders(train: DataFrame, spec: RecordSpec = HEART) -> PipelineModel:
     """Fit the category indexes on training rows; returns the encoding stages as one model."""
-    return PipelineModel(stages=encoder_stages(fit_category_labels(train, spec), spec))
+    return Pipeline(stages=encoder_stages(spec)).fit(train)
 
 
-def category_labels(model: PipelineModel, spec: RecordSpec = HEART) -> dict[str, int]:
-    """Number of training values per categorical field, read back from the encoder's assembler."""
-    slots = model.stages[1].getInputCols()
-    out = {}
-    for f in spec.categorical_fields:
-        out[f.name] = sum(1 for s in slots if s.startswith(f"{f.name}_ohe_")) - 1
-    return out
+def category_labels(model: PipelineModel, spec: RecordSpec = HEART) -> dict[str, list[str]]:
+    """Training values per categorical field, in index order."""
+    return {f.name: [value[1:] for value in values] for f, values in zip(spec.categorical_fields, model.stages[1].labelsArray)}
 
 
 def index_categories(model: PipelineModel, df: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
-    cats = [f.name for f in spec.categorical_fields]
-    out = model.stages[0].transform(df)
-    return out.select("line_id", *[F.col(_idx(c)) for c in cats])
+    return model.transform(df).select("line_id", *[_idx(f.name) for f in spec.categorical_fields])
 
 
 def one_hot_encode(model: PipelineModel, df: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
-    sizes = category_labels(model, spec)
-    out = model.stages[0].transform(df)
-    return out.select("line_id", *[F.array(*[F.col(_slot(c, i)) for i in range(k + 1)]).alias(_ohe(c))
-                                   for c, k in sizes.items()])
+    out = model.transform(df)
+    return out.select("line_id", *[vector_to_array(_ohe(f.name)).alias(_ohe(f.name)) for f in spec.categorical_fields])
 
 
 def complete_numbers(spec: RecordSpec = HEART) -> F.Column:
@@ -186,32 +141,35 @@ def forest(params: ForestParams = ForestParams(), label: str = "heart_disease")
         maxMemoryInMB=params.max_memory_mb, cacheNodeIds=params.cache_node_ids)
 
 
-def training_rows(train: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
-    """Labelled rows with a double label, spread over the cluster and cached for the fit's passes."""
+def training_rows(train: DataFrame, spec: RecordSpec = HEART, key: str = "line_id", parts: int = FIT_PARTS) -> DataFrame:
+    """Labelled rows with a double label, cached for the fit's passes.
+
+    The forest draws its samples per partition, so rows are dealt by ``key``
+    into a fixed number of ordered parts. The same rows then give the same
+    model on any cluster. Raise ``parts`` for training sets beyond memory.
+    """
     data = labelled_records(train, spec).withColumn(spec.label, F.col(spec.label).cast("double"))
-    return spread(data).persist()
+    return data.repartition(parts, key).sortWithinPartitions(key).persist()
 
 
-def fit_forest(train: DataFrame, spec: RecordSpec = HEART, params: ForestParams = ForestParams()) -> PipelineModel:
-    """Fit the encoders and a random forest on labelled training rows."""
+def fit_classifier(train: DataFrame, classifier, spec: RecordSpec = HEART) -> PipelineModel:
     data = training_rows(train, spec)
     try:
-        stages = encoder_stages(fit_category_labels(data, spec), spec)
-        return Pipeline(stages=stages + [forest(params, spec.label)]).fit(data)
+        return Pipeline(stages=[*encoder_stages(spec), classifier]).fit(data)
     finally:
         data.unpersist()
 
 
+def fit_forest(train: DataFrame, spec: RecordSpec = HEART, params: ForestParams = ForestParams()) -> PipelineModel:
+    """Fit the encoders and a random forest on labelled training rows."""
+    return fit_classifier(train, forest(params, spec.label), spec)
+
+
 def fit_logistic(train: DataFrame, spec: RecordSpec = HEART, reg_param: float = 0.01,
                  max_iter: int = 100) -> PipelineModel:
     """Fit the encoders and a logistic regression, the alternative classifier."""
-    data = training_rows(train, spec)
-    try:
-        lr = LogisticRegression(featuresCol="features", labelCol=spec.label, regParam=reg_param, maxIter=max_iter)
-        stages = encoder_stages(fit_category_labels(data, spec), spec)
-        return Pipeline(stages=stages + [lr]).fit(data)
-    finally:
-        data.unpersist()
+    return fit_classifier(train, LogisticRegression(featuresCol="features", labelCol=spec.label, regParam=reg_param,
+                                                    maxIter=max_iter), spec)
 
 
 def score_batch(model: PipelineModel, df: DataFrame, keep: list[str] | None = None,

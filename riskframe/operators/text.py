@@ -30,8 +30,6 @@ from riskframe.operators.models import split_part
 NUM_BUCKETS = 2048
 SMOOTHING = 1.0
 
-_SPARSE = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def tokenize(df: DataFrame, text: str = "texto_limpio", key: str = "review_id") -> DataFrame:
     """Lower-cased tokens split on white-space runs; null or blank text gives an empty array."""
@@ -49,35 +47,38 @@ def hashing_tf(df: DataFrame, key: str = "review_id", col: str = "tokens",
                num_buckets: int = NUM_BUCKETS) -> DataFrame:
     """Token counts per hash bucket, one row per review and non-empty bucket.
 
-    Buckets are MLlib's MurmurHash3 buckets; the sparse vector's indices and
-    values are read through its JSON form, so no dense array is built.
+    Buckets are MLlib's MurmurHash3 buckets, read from the sparse vector's own arrays.
     """
     tf = HashingTF(inputCol=col, outputCol="__tf", numFeatures=num_buckets, binary=False).transform(df)
-    sparse = F.from_json(F.get_json_object(F.to_json(F.struct("__tf")), "$.__tf"), _SPARSE)
+    sparse = F.unwrap_udt("__tf")
     entries = F.arrays_zip(sparse["indices"].alias("bucket"), sparse["values"].alias("count"))
     return tf.select(key, F.explode(entries).alias("e")).select(
         key, F.col("e.bucket").cast("int").alias("bucket"), F.col("e.count").cast("double").alias("count"))
 
 
-def term_counts(filtered: DataFrame, key: str = "review_id", col: str = "tokens",
-                carry: list[str] | None = None) -> DataFrame:
-    """Occurrences of each term in each document: one row per (document, term), with ``carry`` columns."""
-    carry = list(carry or [])
-    return filtered.select(key, *carry, F.explode(col).alias("term")).groupBy(key, *carry, "term").agg(
-        F.count(F.lit(1)).alias("n"))
+def term_counts(filtered: DataFrame, groups: list[str] | None = None, col: str = "tokens") -> DataFrame:
+    """Per term, and per value of the ``groups`` columns: documents ``docs`` and ``occurrences``.
+
+    A document is one row, so its distinct terms and all its terms are counted
+    side by side and only vocabulary-sized sums are shuffled.
+    """
+    entry = lambda docs, n: lambda term: F.struct(term.alias("term"), F.lit(docs).alias("docs"), F.lit(n).alias("n"))
+    entries = F.concat(F.transform(F.array_distinct(col), entry(1, 0)), F.transform(col, entry(0, 1)))
+    groups = list(groups or [])
+    return filtered.select(*groups, F.explode(entries).alias("e")).groupBy(*groups, F.col("e.term").alias("term")).agg(
+        F.sum("e.docs").alias("docs"), F.sum("e.n").alias("occurrences"))
 
 
-def text_term_counts(filtered: DataFrame, key: str = "review_id", col: str = "tokens") -> DataFrame:
+def text_term_counts(filtered: DataFrame, col: str = "tokens") -> DataFrame:
     """Vocabulary: documents containing each term and its total occurrences."""
-    per_doc = term_counts(filtered, key, col)
-    return per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("occurrences"))
+    return term_counts(filtered, col=col)
 
 
-def tf_idf(filtered: DataFrame, key: str = "review_id", col: str = "tokens") -> DataFrame:
+def tf_idf(filtered: DataFrame, col: str = "tokens") -> DataFrame:
     """Document frequency and ``idf = ln((N + 1) / (df + 1))`` of every term over the documents given."""
     docs = filtered.select(F.count(F.lit(1))).scalar()
-    per_doc = term_counts(filtered, key, col)
-    df_ = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    df_ = filtered.select(F.explode(F.array_distinct(col)).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("doc_freq"))
     idf = F.log((docs.cast("double") + 1.0) / (F.col("doc_freq").cast("double") + 1.0))
     return df_.select("term", "doc_freq", idf.alias("idf"))
 
@@ -90,8 +91,8 @@ def index_labels(df: DataFrame, label: str = "sentimiento") -> DataFrame:
                          (F.row_number().over(order) - 1).cast("double").alias("index"))
 
 
-def naive_bayes_terms(filtered: DataFrame, label: str = "sentimiento", key: str = "review_id",
-                      col: str = "tokens", smoothing: float = SMOOTHING) -> DataFrame:
+def naive_bayes_terms(filtered: DataFrame, label: str = "sentimiento", col: str = "tokens",
+                      smoothing: float = SMOOTHING) -> DataFrame:
     """Multinomial naive Bayes on TF-IDF weights, per class and exact term.
 
     ``log_prior = ln((n_c + a) / (N + K a))`` and
@@ -101,25 +102,15 @@ def naive_bayes_terms(filtered: DataFrame, label: str = "sentimiento", key: str
     each term row through a scalar subquery, then the observed weights join
     on (class, term).
 
-    The per-document term counts feed several aggregates (document
-    frequencies, class weights, the vocabulary size), so they are written
-    once as a table under the session's shared work folder and read back,
-    rather than tokenized again for each.
+    All sums derive from one count per class and term.
     """
-    from riskframe.session import new_run_dir
-
-    spark = filtered.sparkSession
     docs = filtered.filter(F.col(label).isNotNull())
     total_docs = docs.select(F.count(F.lit(1))).scalar()
-    counts_path = new_run_dir(spark, "term-counts")
-    term_counts(docs, key, col, carry=[label]).write.parquet(counts_path)
-    per_doc = spark.read.parquet(counts_path)
-    doc_freq = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    counts = term_counts(docs, [label], col)
+    doc_freq = counts.groupBy("term").agg(F.sum("docs").alias("doc_freq"))
     idf = doc_freq.select(
         "term", F.log((total_docs.cast("double") + 1.0) / (F.col("doc_freq").cast("double") + 1.0)).alias("idf"))
-    weights = (per_doc.groupBy(label, "term").agg(F.sum("n").alias("n"))
-               .join(idf, "term")
-               .select(label, "term", (F.col("n") * F.col("idf")).alias("w")))
+    weights = counts.join(idf, "term").select(label, "term", (F.col("occurrences") * F.col("idf")).alias("w"))
     classes = docs.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
     k = classes.select(F.count(F.lit(1))).scalar()
     vocab = doc_freq.select(F.count(F.lit(1))).scalar()

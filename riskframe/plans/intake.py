@@ -11,13 +11,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.json_codec import encode_record
 from riskframe.operators.intake import duplicate_upload_files, rejected_row_summary
-from riskframe.session import new_run_dir, read_table, spread
+from riskframe.session import new_run_dir, read_table
 from riskframe.sources import csv_lines as csv
-from riskframe.sources.sinks import message_sink
+from riskframe.sources.sinks import message_sink, write_json_lines
 from riskframe.spec import HEART, RecordSpec
 
 LINES_TABLE = "intake_csv_lines"
@@ -29,7 +30,7 @@ PUBLISHED_SCHEMA = T.StructType([
 
 
 def upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, LINES_TABLE))
+    return read_table(spark, tables_dir, LINES_TABLE)
 
 
 def csv_scan_raw_job(spark, tables_dir):
@@ -57,25 +58,22 @@ def encode_messages_job(spark, tables_dir):
     return encode_messages(csv.normalize_records(upload_lines(spark, tables_dir)))
 
 
-CHECKED_SCHEMA = T.StructType(
-    [T.StructField("line_id", T.LongType(), True), T.StructField("file_name", T.StringType(), True),
-     T.StructField("line_no", T.IntegerType(), True)]
-    + list(HEART.schema.fields)
-    + [T.StructField("reasons", T.ArrayType(T.StringType()), True),
-       T.StructField("outcome", T.StringType(), True)])
-
-
 def write_validation(lines: DataFrame, out_dir: str, spec: RecordSpec = HEART) -> tuple[DataFrame, DataFrame]:
-    """Type and check every line once, write valid and rejected lines, and return both as written.
+    """Type and check every line once and return valid records and rejected lines as written.
 
-    One pass writes ``out_dir/checked`` partitioned by outcome, so valid
-    records (``outcome=valid``) and rejected lines with their reasons
-    (``outcome=rejected``) come from the same parse.
+    The checked lines are written to ``out_dir/checked``; from there the valid
+    records go to ``out_dir/valid`` and the rejected lines, with their reasons,
+    to ``out_dir/rejected``.
     """
-    path = os.path.join(out_dir, "checked")
-    csv.checked_lines(lines, spec).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    written = lines.sparkSession.read.schema(CHECKED_SCHEMA).parquet(path)
-    return csv.valid_part(written, spec), csv.rejected_part(written)
+    spark, path = lines.sparkSession, os.path.join(out_dir, "checked")
+    checked = csv.checked_lines(lines, spec)
+    checked.write.mode("overwrite").parquet(path)
+    written = spark.read.schema(checked.schema).parquet(path)
+    parts = []
+    for name, part in (("valid", csv.valid_part(written, spec)), ("rejected", csv.rejected_part(written))):
+        part.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        parts.append(spark.read.schema(part.schema).parquet(os.path.join(out_dir, name)))
+    return parts[0], parts[1]
 
 
 def reject_invalid_records_job(spark, tables_dir, out_dir: str | None = None):
@@ -99,14 +97,17 @@ def publish_records(lines: DataFrame, out_dir: str, fmt: str = "parquet", target
 
     Messages carry no key. With ``fmt="kafka"`` the records go to the topic in
     ``options``; otherwise to the ``target`` folder (by default under
-    ``out_dir``). Returns the paths written and the count of messages sent.
+    ``out_dir``). Returns the paths written and the count of messages sent,
+    which is also written to ``out_dir/sent`` as a JSON document.
     """
     valid, _ = write_validation(lines, out_dir, spec)
     messages = valid.select("line_id", encode_record(spec).alias("value"))
     target = target or os.path.join(out_dir, "messages")
     message_sink(messages, fmt, target, options)
-    sent = valid.count()
-    return {"checked": os.path.join(out_dir, "checked"), "messages": target, "sent": sent}
+    sent = valid.agg(F.count(F.lit(1)).alias("sent"))
+    write_json_lines(sent, os.path.join(out_dir, "sent"))
+    return {"valid": os.path.join(out_dir, "valid"), "rejected": os.path.join(out_dir, "rejected"), "messages": target,
+            "sent": lines.sparkSession.read.schema(sent.schema).json(os.path.join(out_dir, "sent")).first()["sent"]}
 
 
 def publish_csv_records_job(spark, tables_dir, out_dir: str | None = None):

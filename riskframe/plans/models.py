@@ -40,15 +40,15 @@ def _records_and_encoders(spark, tables_dir):
 
 def index_categories_job(spark, tables_dir):
     """Category indexes, fitted on the training part, for every record of both parts."""
-    train, test = labelled_split(spark, tables_dir)
-    encoders = ml.fit_encoders(train)
-    return ml.index_categories(encoders, train.unionByName(test))
+    valid, _ = csv.split_valid_rejected(upload_lines(spark, tables_dir))
+    labelled = ml.labelled_records(valid)
+    return ml.index_categories(ml.fit_encoders(ml.train_test_split(labelled)[0]), labelled)
 
 
 def one_hot_encode_job(spark, tables_dir):
-    train, test = labelled_split(spark, tables_dir)
-    encoders = ml.fit_encoders(train)
-    return ml.one_hot_encode(encoders, train.unionByName(test))
+    valid, _ = csv.split_valid_rejected(upload_lines(spark, tables_dir))
+    labelled = ml.labelled_records(valid)
+    return ml.one_hot_encode(ml.fit_encoders(ml.train_test_split(labelled)[0]), labelled)
 
 
 def assemble_features_job(spark, tables_dir):

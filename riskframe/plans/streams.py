@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 from riskframe.plans.intake import LINES_TABLE, PUBLISHED_SCHEMA, upload_lines
 from riskframe.plans.models import train_and_evaluate
 from riskframe.session import new_run_dir
-from riskframe.sources.messages import record_id
+from riskframe.sources.messages import file_stream, record_id
 from riskframe.sources.sinks import load_model, read_batches
 from riskframe.streaming import views
 from riskframe.streaming.consumer import (
     StreamPaths,
+    consumer_stream,
     positions_stream,
     run_consumer,
     run_to_end,
@@ -30,7 +31,6 @@ from riskframe.streaming.consumer import (
 
 MESSAGES_FILE = "intake_messages.parquet"
 MAIN_TOPIC = "cardio.intake"
-TIMEOUT_S = 900
 
 LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType(), True),
@@ -46,27 +46,29 @@ def topic_export(tables_dir: str) -> str:
 
 def _run(spark: SparkSession, stream: DataFrame, job: str, output_mode: str = "append") -> StreamPaths:
     paths = StreamPaths.under(new_run_dir(spark, job))
-    run_to_end(start_to_folder(stream, paths, output_mode=output_mode), TIMEOUT_S)
+    run_to_end(start_to_folder(stream, paths, output_mode=output_mode))
     return paths
 
 
 def message_stream_source_job(spark, tables_dir, topic: str = MAIN_TOPIC):
     """Every distinct message of one topic, delivered once by the stream."""
-    paths = _run(spark, positions_stream(spark, topic_export(tables_dir), topic), "source")
-    return read_batches(spark, paths.output)
+    stream = positions_stream(spark, topic_export(tables_dir), topic)
+    paths = _run(spark, stream, "source")
+    return read_batches(spark, paths.output, stream.schema)
 
 
 def stamp_processing_time_job(spark, tables_dir, topic: str = MAIN_TOPIC):
     stream = positions_stream(spark, topic_export(tables_dir), topic).select(record_id().alias("record_id"))
-    paths = _run(spark, stamp_processing_time(stream), "stamp")
-    return read_batches(spark, paths.output)
+    stream = stamp_processing_time(stream)
+    paths = _run(spark, stream, "stamp")
+    return read_batches(spark, paths.output, stream.schema)
 
 
 def score_message_stream_fallback_job(spark, tables_dir, topic: str = MAIN_TOPIC):
     """The consumer without a model: every message stored, scored by its own label."""
     paths = StreamPaths.under(new_run_dir(spark, "consumer-label"))
-    run_consumer(spark, topic_export(tables_dir), paths, None, topic=topic, timeout_s=TIMEOUT_S)
-    return read_batches(spark, paths.output)
+    run_consumer(spark, topic_export(tables_dir), paths, None, topic=topic)
+    return read_batches(spark, paths.output, consumer_stream(spark, topic_export(tables_dir), topic=topic).schema)
 
 
 def score_message_stream_job(spark, tables_dir, topic: str = MAIN_TOPIC):
@@ -75,32 +77,34 @@ def score_message_stream_job(spark, tables_dir, topic: str = MAIN_TOPIC):
     trained = train_and_evaluate(upload_lines(spark, tables_dir), os.path.join(run_dir, "training"))
     model = load_model(trained["model"])
     paths = StreamPaths.under(os.path.join(run_dir, "stream"))
-    run_consumer(spark, topic_export(tables_dir), paths, model, topic=topic, timeout_s=TIMEOUT_S)
-    return read_batches(spark, paths.output)
+    run_consumer(spark, topic_export(tables_dir), paths, model, topic=topic)
+    return read_batches(spark, paths.output, consumer_stream(spark, topic_export(tables_dir), model, topic=topic).schema)
 
 
 def stream_risk_by_sex_job(spark, tables_dir, topic: str = MAIN_TOPIC):
     scored = views.scored_messages(spark, topic_export(tables_dir), topic)
-    paths = _run(spark, views.risk_by_sex(scored), "risk-by-sex", output_mode="complete")
-    return views.read_latest(spark, paths.output)
+    stream = views.risk_by_sex(scored)
+    paths = _run(spark, stream, "risk-by-sex", output_mode="complete")
+    return views.read_latest(spark, paths.output, stream.schema)
 
 
 def stream_alerts_over_time_job(spark, tables_dir, topic: str = MAIN_TOPIC):
     scored = views.scored_messages(spark, topic_export(tables_dir), topic)
-    paths = _run(spark, views.alerts_by_hour(scored), "alerts-by-hour", output_mode="complete")
-    return views.read_latest(spark, paths.output)
+    stream = views.alerts_by_hour(scored)
+    paths = _run(spark, stream, "alerts-by-hour", output_mode="complete")
+    return views.read_latest(spark, paths.output, stream.schema)
 
 
 def stream_high_risk_alerts_job(spark, tables_dir, topic: str = MAIN_TOPIC):
     scored = views.scored_messages(spark, topic_export(tables_dir), topic)
-    paths = _run(spark, views.high_risk_alerts(scored), "alerts")
-    return read_batches(spark, paths.output)
+    stream = views.high_risk_alerts(scored)
+    paths = _run(spark, stream, "alerts")
+    return read_batches(spark, paths.output, stream.schema)
 
 
 def upload_stream(spark: SparkSession, tables_dir: str, options: dict | None = None) -> DataFrame:
     """The upload table as a file stream; each file's lines arrive together."""
-    return (spark.readStream.schema(LINES_SCHEMA).options(**(options or {}))
-            .option("pathGlobFilter", f"{LINES_TABLE}.parquet").parquet(tables_dir))
+    return file_stream(spark, os.path.join(tables_dir, f"{LINES_TABLE}.parquet"), LINES_SCHEMA, options=options)
 
 
 def stream_publish_csv_uploads_job(spark, tables_dir, out_dir: str | None = None):
@@ -110,6 +114,6 @@ def stream_publish_csv_uploads_job(spark, tables_dir, out_dir: str | None = None
              .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
              .foreachBatch(views.upload_publisher(out_dir))
              .trigger(availableNow=True).start())
-    run_to_end(query, TIMEOUT_S)
+    run_to_end(query)
     return read_batches(spark, os.path.join(out_dir, "messages"), PUBLISHED_SCHEMA)
 

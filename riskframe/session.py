@@ -68,17 +68,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy work at least the session's default parallelism.
-
-    A small input file is scanned as one split, which would leave parsing or
-    model fitting on a single core. Inputs that already have enough
-    partitions (any large table) are returned unchanged, so this costs a
-    shuffle only when the data is small.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -24,13 +24,14 @@ from riskframe.functions.values import strict_double, strict_int
 from riskframe.spec import HEART, RecordSpec
 
 # One cell after a leading comma: a quoted cell, or text up to the next comma.
-_CELL = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive runs keep the match of a long quoted cell off the call stack.
+_CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 LINE_KEYS = ["line_id", "file_name", "line_no"]
 
 
 def _unquote(c: Column) -> Column:
-    quoted = c.rlike(r'^".*"$') & (F.length(c) >= 2)
+    quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
     inner = c.substr(F.lit(2), F.length(c) - F.lit(2))
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(c)
 

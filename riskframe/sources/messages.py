@@ -14,7 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.sources.sinks import is_folder
+
 POSITION = ["topic", "partition", "offset"]
+FILES_PER_BATCH = 256
+OFFSETS_PER_BATCH = 5_000_000
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType(), True),
@@ -52,30 +56,38 @@ def assign_record_id(messages: DataFrame) -> DataFrame:
     return distinct_messages(messages).select(record_id().alias("record_id"), *POSITION)
 
 
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                options: dict | None = None) -> DataFrame:
+    """A stream over the files of a folder, or over one file, which is read through its folder."""
+    reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
+    if is_folder(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+
+
 def message_stream_source(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
-                          options: dict | None = None, topic: str = "cardio.intake") -> DataFrame:
+                          options: dict | None = None, topic: str | None = "cardio.intake") -> DataFrame:
     """Subscribe to one topic from its earliest message as a streaming DataFrame.
 
     With ``fmt="kafka"`` the options go to the Kafka source (``subscribe`` and
     ``startingOffsets=earliest`` are filled in). With a file format, ``path``
-    names an exported copy of the topic: a folder, or one file read through its
-    folder with a glob filter. Rate limits such as ``maxOffsetsPerTrigger`` or
-    ``maxFilesPerTrigger`` pass through ``options``.
+    names an exported copy of the topic, a folder or one file. A micro-batch
+    takes at most ``FILES_PER_BATCH`` files or ``OFFSETS_PER_BATCH`` messages
+    unless ``options`` set another limit; every message is still read.
     """
     options = dict(options or {})
     if fmt == "kafka":
-        options.setdefault("subscribe", topic)
+        if topic is not None:
+            options.setdefault("subscribe", topic)
         options.setdefault("startingOffsets", "earliest")
+        options.setdefault("maxOffsetsPerTrigger", str(OFFSETS_PER_BATCH))
         reader = spark.readStream.format("kafka").options(**options)
-        return reader.load().filter(F.col("topic") == topic)
+        return reader.load()
     if path is None:
         raise ValueError("a file source needs a path")
-    folder = path
-    if path.endswith(f".{fmt}"):
-        folder = os.path.dirname(path)
-        options.setdefault("pathGlobFilter", os.path.basename(path))
-    reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).options(**options)
-    return reader.load(folder).filter(F.col("topic") == topic)
+    options.setdefault("maxFilesPerTrigger", str(FILES_PER_BATCH))
+    stream = file_stream(spark, path, MESSAGE_SCHEMA, fmt, options)
+    return stream if topic is None else stream.filter(F.col("topic") == topic)
 
 
 def source_messages(stream: DataFrame, dedupe_positions: bool = True) -> DataFrame:

@@ -42,12 +42,22 @@ def batch_folder(target: str, batch_id: int) -> str:
     return os.path.join(target, f"batch_id={batch_id}")
 
 
-def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet") -> bool:
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
+
+
+def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> bool:
     """Write one micro-batch to its own ``batch_id=N`` folder, replacing an earlier attempt.
 
     Overwriting by batch id makes a rerun of an uncommitted batch idempotent.
     Empty batches are skipped. Returns whether anything was written.
+
+    Any other format is a database connector: it appends through ``options``
+    and ``target`` is not used. The connector's own upsert by ``record_id``
+    then keeps a rerun from storing rows twice.
     """
+    if fmt not in FILE_FORMATS:
+        df.write.format(fmt).options(**(options or {})).mode("append").save()
+        return True
     df = df.persist()
     try:
         if df.isEmpty():
@@ -58,6 +68,13 @@ def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet")
         df.unpersist()
 
 
+def is_folder(spark, path: str) -> bool:
+    """Whether a path is a folder, on any Hadoop file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def path_exists(spark, path: str) -> bool:
     """Whether a path exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -74,17 +74,17 @@ def stamp_processing_time(df: DataFrame, clock: Column | None = None) -> DataFra
     return df.withColumn("timestamp", F.current_timestamp() if clock is None else clock)
 
 
-def batch_writer(target: str, fmt: str = "parquet"):
+def batch_writer(target: str, fmt: str = "parquet", options: dict | None = None):
     """A ``foreachBatch`` function writing each micro-batch to its own folder (see module notes)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, target, batch_id, fmt)
+        write_batch(batch, target, batch_id, fmt, options)
     return write
 
 
 QUARANTINE_DETAILS = ["key", "value", "not_json", "bad_fields"]
 
 
-def diverting_writer(target: str, quarantine: str, fmt: str = "parquet"):
+def diverting_writer(target: str, quarantine: str, fmt: str = "parquet", options: dict | None = None):
     """A ``foreachBatch`` function storing readable rows and diverting corrupt ones to a quarantine table.
 
     Both outputs are overwritten by batch id, so a rerun batch stays exact in
@@ -98,8 +98,8 @@ def diverting_writer(target: str, quarantine: str, fmt: str = "parquet"):
                 "record_id", F.col("key").alias("device"), "value",
                 F.when(F.col("not_json"), F.lit("not_json")).otherwise(F.lit("bad_fields")).alias("reason"),
                 "bad_fields")
-            write_batch(stored, target, batch_id, fmt)
-            write_batch(held, quarantine, batch_id, fmt)
+            write_batch(stored, target, batch_id, fmt, options)
+            write_batch(held, quarantine, batch_id)
         finally:
             batch.unpersist()
     return write
@@ -117,12 +117,9 @@ def start_to_folder(stream: DataFrame, paths: StreamPaths, trigger: dict | None
     return writer.start()
 
 
-def run_to_end(query, timeout_s: float | None = None) -> None:
-    """Wait for an ``availableNow`` query to finish; raise its error, if any."""
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-    if finished is False:
-        query.stop()
-        raise TimeoutError("stream did not finish in time")
+def run_to_end(query) -> None:
+    """Wait for an ``availableNow`` query to finish, however long it takes; raise its error, if any."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
@@ -153,17 +150,25 @@ def consumer_stream(spark: SparkSession, source_path: str, model: PipelineModel
 
 
 def run_consumer(spark: SparkSession, source_path: str, paths: StreamPaths, model: PipelineModel | None = None,
-                 options: dict | None = None, timeout_s: float | None = 600, quarantine: str | None = None,
-                 **kw) -> str:
-    """Run the consumer until the source is drained (``availableNow``); returns the output folder.
+                 options: dict | None = None, quarantine: str | None = None, trigger: dict | None = None,
+                 store_fmt: str = "parquet", store_options: dict | None = None, **kw):
+    """Run the consumer until the source is drained; returns the output folder.
+
+    With a ``trigger`` such as ``{"processingTime": "10 seconds"}`` the
+    consumer keeps running instead and the started query is returned.
+    ``store_fmt`` and ``store_options`` name another store than files.
 
     With ``quarantine``, messages whose value breaks the schema go to that
     folder with their reason instead of the store. Calling it again with the
     same ``paths`` resumes from the checkpoint.
     """
     stream = consumer_stream(spark, source_path, model, options=options, keep_details=quarantine is not None, **kw)
-    writer_fn = diverting_writer(paths.output, quarantine) if quarantine else None
-    run_to_end(start_to_folder(stream, paths, writer_fn=writer_fn), timeout_s)
+    write = diverting_writer(paths.output, quarantine, store_fmt, store_options) if quarantine else batch_writer(
+        paths.output, store_fmt, store_options)
+    query = start_to_folder(stream, paths, trigger, writer_fn=write)
+    if trigger and "availableNow" not in trigger:
+        return query
+    run_to_end(query)
     return paths.output
 
 

@@ -23,11 +23,15 @@ from riskframe.spec import HEART, RecordSpec
 from riskframe.streaming.consumer import decoded_stream, label_scored
 
 
-def scored_messages(spark: SparkSession, source_path: str, topic: str = "cardio.intake",
-                    options: dict | None = None, spec: RecordSpec = HEART) -> DataFrame:
-    """Label-scored stream rows that still carry the device key and message time."""
-    raw = message_stream_source(spark, "parquet", source_path, options, topic)
-    messages = source_messages(raw).withColumnRenamed("timestamp", "message_time")
+def scored_messages(spark: SparkSession, source_path: str | None, topic: str = "cardio.intake",
+                    options: dict | None = None, spec: RecordSpec = HEART, fmt: str = "parquet") -> DataFrame:
+    """Label-scored stream rows that still carry the device key and message time.
+
+    A broker (``fmt="kafka"``) delivers each position once, so only exported
+    copies, which overlap, keep a state of the positions seen.
+    """
+    raw = message_stream_source(spark, fmt, source_path, options, topic)
+    messages = source_messages(raw, dedupe_positions=fmt != "kafka").withColumnRenamed("timestamp", "message_time")
     return label_scored(decoded_stream(messages, spec, extra=["key", "message_time"]), spec)
 
 
@@ -70,20 +74,21 @@ def list_batch_ids(spark: SparkSession, folder: str) -> list[int]:
     return sorted(ids)
 
 
-def read_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest batch folder of a complete-mode view."""
+def read_latest(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The newest batch folder of a complete-mode view; no rows when no message has arrived."""
     ids = list_batch_ids(spark, folder)
     if not ids:
-        raise FileNotFoundError(f"no batch written under {folder}")
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(os.path.join(folder, f"batch_id={ids[-1]}"))
 
 
-def upload_publisher(out_dir: str, spec: RecordSpec = HEART):
+def upload_publisher(out_dir: str, spec: RecordSpec = HEART, fmt: str = "parquet", options: dict | None = None):
     """A ``foreachBatch`` function publishing the valid records of each micro-batch of upload lines.
 
     Each micro-batch holds whole files, so every line is read by its own
     file's header. Valid records, rejects and messages go to the batch's own
-    folders, overwritten if the batch is rerun.
+    folders, overwritten if the batch is rerun. With ``fmt="kafka"`` the
+    messages go to the topic in ``options`` instead.
     """
     from riskframe.plans.intake import publish_records
 
@@ -92,7 +97,7 @@ def upload_publisher(out_dir: str, spec: RecordSpec = HEART):
         try:
             if batch.isEmpty():
                 return
-            publish_records(batch, os.path.join(out_dir, "batches", f"batch_id={batch_id}"),
+            publish_records(batch, os.path.join(out_dir, "batches", f"batch_id={batch_id}"), fmt, options=options,
                             target=os.path.join(out_dir, "messages", f"batch_id={batch_id}"), spec=spec)
         finally:
             batch.unpersist()

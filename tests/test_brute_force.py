@@ -57,7 +57,7 @@ def test_daily_corrupt_summary_and_device_volume(spark, folder):
     got = {(r["topic"], r["day"]): [r["messages"], r["empty_values"], r["corrupt"], r["unlabelled"]]
            for r in tp.corrupt_message_summary(tp.decoded_messages(df)).collect()}
     assert got == {k: v for k, v in daily.items()}
-    vol = {r["device"]: r for r in tp.device_message_volume(tp.decoded_messages(df)).collect()}
+    vol = {r["device"]: r for r in tp.device_message_volume(tp.decoded_messages(df), df).collect()}
     assert set(vol) == set(devices)
     for dev, (n, bad, empty, first, last) in devices.items():
         r = vol[dev]

@@ -56,7 +56,7 @@ def test_features_length_and_nan_for_missing(spark, sf001):
     train, _ = jobs.labelled_split(spark, sf001)
     enc = ml.fit_encoders(train)
     k = ml.category_labels(enc)
-    assert lengths == {6 + sum(v + 1 for v in k.values())}
+    assert lengths == {6 + sum(len(v) + 1 for v in k.values())}
     incomplete = feats.filter(~F.col("complete")).first()
     assert incomplete is not None
     assert any(x != x for x in incomplete["features"][:6])

@@ -54,7 +54,7 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
     for job in (topic.device_message_volume_job, store_reports.replayed_record_counts_job,
                 text.text_term_counts_job):
         plan = _plan(job(spark, sf001))
-        assert "partial_count" in plan
+        assert "partial_count" in plan or "partial_sum" in plan
 
 
 def test_per_partition_order_runs_on_offset_blocks(spark, sf001):

@@ -33,7 +33,7 @@ def test_stream_equals_batch_and_resume_is_exact(spark, sf0001, tmp_path):
     source = _stage(spark, sf0001, str(tmp_path / "topic"))
     paths = StreamPaths.under(str(tmp_path / "consumer"))
     options = {"maxFilesPerTrigger": "1"}
-    run_consumer(spark, source, paths, None, options=options, timeout_s=600)
+    run_consumer(spark, source, paths, None, options=options)
     first = read_batches(spark, paths.output)
     per_batch = spark.read.parquet(paths.output).groupBy("batch_id").agg(
         F.countDistinct("timestamp").alias("stamps"), F.min("timestamp").alias("t"))
@@ -49,7 +49,7 @@ def test_stream_equals_batch_and_resume_is_exact(spark, sf0001, tmp_path):
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    run_consumer(spark, source, paths, None, options=options, timeout_s=600)
+    run_consumer(spark, source, paths, None, options=options)
     after = read_batches(spark, paths.output)
     assert after.count() == after.select("record_id").distinct().count() == expected.count()
     assert after.select(*STORED).exceptAll(expected).count() == 0
@@ -59,14 +59,14 @@ def test_stream_views_equal_batch_aggregates(spark, sf0001, tmp_path):
     source = os.path.join(sf0001, "intake_messages.parquet")
     scored = views.scored_messages(spark, source)
     by_sex = StreamPaths.under(str(tmp_path / "sex"))
-    run_to_end(start_to_folder(views.risk_by_sex(scored), by_sex, output_mode="complete"), 600)
-    got = views.read_latest(spark, by_sex.output)
+    run_to_end(start_to_folder(views.risk_by_sex(scored), by_sex, output_mode="complete"))
+    got = views.read_latest(spark, by_sex.output, views.risk_by_sex(scored).schema)
     batch = _batch_fallback(spark, sf0001).groupBy("sex", "prediction_label").agg(
         F.count(F.lit(1)).alias("records"), F.sum("probability").alias("probability_sum"),
         F.count("probability").alias("probability_count"))
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
     alerts = StreamPaths.under(str(tmp_path / "alerts"))
-    run_to_end(start_to_folder(views.high_risk_alerts(views.scored_messages(spark, source)), alerts), 600)
+    run_to_end(start_to_folder(views.high_risk_alerts(views.scored_messages(spark, source)), alerts))
     stored = read_batches(spark, alerts.output)
     risky = _batch_fallback(spark, sf0001).filter(F.col("prediction_label") == "riesgo")
     assert stored.count() == risky.count() == stored.select("record_id").distinct().count()

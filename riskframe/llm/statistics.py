@@ -67,7 +67,9 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         removed(F.col("_text"), "[.!?]+").alias("n_marks"),
         F.size(F.array_distinct("_hashes")).cast("long").alias("n_distinct_words"),
     )
-    return ordered.select("_doc.*", stats.alias("stats"))
+    # Leaving through a one-row generator keeps a later filter on the counts above
+    # them; pushed below, it would count anew for each mention of a count.
+    return ordered.select("_doc.*", F.explode(F.array(stats)).alias("stats"))
 
 
 def ratios(stats: Column) -> dict[str, Column]:

@@ -152,10 +152,11 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", length_col: str = "
     """
     mixed, _ = mix(measured_documents(docs, docs.columns), **options)
     text = words_between(F.col("doc")[text_col], F.col("size"), F.col("word_from"), F.col("word_to"))
-    out = mixed.select("doc.*", "slot", text.alias("_part")).sortWithinPartitions("slot")
-    changed = {text_col: F.col("_part"), length_col: F.length("_part").cast(docs.schema[length_col].dataType)
-               if length_col in docs.columns else None}
-    return out.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
+    out = mixed.select("doc", "slot", text.alias("part")).sortWithinPartitions("slot")
+    changed = {text_col: F.col("part")}
+    if length_col in docs.columns:
+        changed[length_col] = F.length("part").cast(docs.schema[length_col].dataType)
+    return out.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def taken_words(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

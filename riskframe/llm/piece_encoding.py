@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,12 @@ def model_bytes(path: str) -> bytes:
         return file.read()
 
 
+@lru_cache(2)
+def vocabulary_of(model: bytes, merges: bool = True) -> PieceModel:
+    """The vocabulary, kept with the words it has seen for the next tasks of this Python worker."""
+    return PieceModel.load(model, merges)
+
+
 def with_column(df: DataFrame, name: str, kind: T.DataType, convert) -> DataFrame:
     """Add a column made from whole Arrow batches by ``convert()``, a factory called once per task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +51,7 @@ def encoded(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str
     place = docs.columns.index(text_col)
 
     def convert():
-        vocabulary = PieceModel.load(model, merges)
+        vocabulary = vocabulary_of(model, merges)
 
         def apply(rows: pa.RecordBatch) -> pa.Array:
             ids = [np.array(vocabulary.encode(text.as_py() or ""), np.int32) for text in rows.column(place)]
@@ -61,7 +68,7 @@ def decoded(rows: DataFrame, model: bytes, ids_col: str = "piece_ids", text_col:
     place = rows.columns.index(ids_col)
 
     def convert():
-        vocabulary = PieceModel.load(model)
+        vocabulary = vocabulary_of(model)
         return lambda batch: pa.array([vocabulary.decode(ids.as_py() or []) for ids in batch.column(place)], pa.string())
 
     return with_column(rows, text_col, T.StringType(), convert)

@@ -69,7 +69,8 @@ def decoded(rows: DataFrame, model: bytes, ids_col: str = "piece_ids", text_col:
 
     def convert():
         vocabulary = vocabulary_of(model)
-        return lambda batch: pa.array([vocabulary.decode(ids.as_py() or []) for ids in batch.column(place)], pa.string())
+        numbers = lambda ids: ids.values.to_numpy().tolist() if ids.is_valid else []
+        return lambda batch: pa.array([vocabulary.decode(numbers(ids)) for ids in batch.column(place)], pa.string())
 
     return with_column(rows, text_col, T.StringType(), convert)
 

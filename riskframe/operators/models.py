@@ -152,17 +152,18 @@ def training_rows(train: DataFrame, spec: RecordSpec = HEART, key: str = "line_i
     return data.repartition(parts, key).sortWithinPartitions(key).persist()
 
 
-def fit_classifier(train: DataFrame, classifier, spec: RecordSpec = HEART) -> PipelineModel:
-    data = training_rows(train, spec)
+def fit_classifier(train: DataFrame, classifier, spec: RecordSpec = HEART, key: str = "line_id") -> PipelineModel:
+    data = training_rows(train, spec, key)
     try:
         return Pipeline(stages=[*encoder_stages(spec), classifier]).fit(data)
     finally:
         data.unpersist()
 
 
-def fit_forest(train: DataFrame, spec: RecordSpec = HEART, params: ForestParams = ForestParams()) -> PipelineModel:
-    """Fit the encoders and a random forest on labelled training rows."""
-    return fit_classifier(train, forest(params, spec.label), spec)
+def fit_forest(train: DataFrame, spec: RecordSpec = HEART, params: ForestParams = ForestParams(),
+               key: str = "line_id") -> PipelineModel:
+    """Fit the encoders and a random forest on labelled training rows, which ``key`` tells apart."""
+    return fit_classifier(train, forest(params, spec.label), spec, key)
 
 
 def fit_logistic(train: DataFrame, spec: RecordSpec = HEART, reg_param: float = 0.01,
@@ -197,6 +198,18 @@ def model_summary(model: PipelineModel) -> dict:
             "num_features": int(rf.numFeatures), "num_classes": int(rf.numClasses)}
 
 
+def field_importance(model: PipelineModel, spec: RecordSpec = HEART) -> dict[str, float]:
+    """Each input field's share of the forest's decrease in impurity; a category's slots are added up."""
+    slots = [float(share) for share in model.stages[-1].featureImportances.toArray()]
+    labels = category_labels(model, spec)
+    shares, at = {}, 0
+    for f in [*spec.numeric_fields, *spec.categorical_fields]:
+        width = len(labels[f.name]) + 1 if f.name in labels else 1
+        shares[f.name] = sum(slots[at:at + width])
+        at += width
+    return shares
+
+
 def positive_probability(df: DataFrame, vector_col: str = "probability", index: int = 1,
                          out: str = "p1") -> DataFrame:
     """Replace a class-probability vector by its element at ``index`` (class 1 by default)."""

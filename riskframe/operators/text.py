@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import spanish_stop_words, tokens
+from riskframe.functions.values import round_half_up
+from riskframe.operators.evaluation import ratio
 from riskframe.operators.models import split_part
 
 NUM_BUCKETS = 2048
@@ -157,6 +159,26 @@ def classify_texts(train: DataFrame, df: DataFrame, key: str = "review_id", labe
     return scored.select(key, "predicted", F.array_max(vector_to_array("probability")).alias("probability"))
 
 
+def label_quality(known: DataFrame, scored: DataFrame, label: str = "sentimiento", digits: int = 4) -> DataFrame:
+    """Precision, recall and F1 per label over ``scored``, which has the true and the ``predicted`` label.
+
+    Labels that occur only in ``known``, the training reviews, get a row too.
+    """
+    def entry(name, held_out, predicted, correct):
+        return F.struct(F.col(name).alias("label"), F.lit(held_out).alias("held_out"), F.lit(predicted).alias("predicted"),
+                        correct.alias("correct"))
+
+    right = (F.col(label) == F.col("predicted")).cast("int")
+    entries = scored.select(F.explode(F.array(entry(label, 1, 0, right), entry("predicted", 0, 1, F.lit(0)))).alias("e"))
+    entries = entries.unionByName(known.select(entry(label, 0, 0, F.lit(0)).alias("e")))
+    counts = entries.groupBy("e.label").agg(*[F.sum(f"e.{c}").alias(c) for c in ("held_out", "predicted", "correct")])
+    precision = ratio(F.col("correct"), F.col("predicted"))
+    recall = ratio(F.col("correct"), F.col("held_out"))
+    f1 = ratio(F.lit(2.0) * precision * recall, precision + recall)
+    return counts.select("label", "held_out", "predicted", "correct", round_half_up(precision, digits).alias("precision"),
+                         round_half_up(recall, digits).alias("recall"), round_half_up(f1, digits).alias("f1"))
+
+
 def review_split(df: DataFrame, key: str = "review_id") -> tuple[DataFrame, DataFrame]:
     """Labelled reviews split by the seeded md5 rule into training and held-out parts."""
     labelled = df.filter(F.col("sentimiento").isNotNull()).withColumn("__part", split_part(key))

@@ -205,3 +205,19 @@ SELECT review_id,
   CASE WHEN s = '' THEN CAST([] AS VARCHAR[]) ELSE string_split_regex(s, '[ \\t\\n\\r\\f\\v]+') END AS tokens
 FROM t
 """
+
+ALERT_THRESHOLD_TABLE = """
+WITH s AS (
+  SELECT probability AS threshold, count(*) FILTER (heart_disease = 1) AS pos, count(*) FILTER (heart_disease = 0) AS neg
+  FROM prediction_docs
+  WHERE heart_disease IN (0, 1) AND probability IS NOT NULL AND prediction IS NOT NULL
+  GROUP BY probability
+), c AS (
+  SELECT threshold, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER () AS p, sum(neg) OVER () AS n
+  FROM s WINDOW w AS (ORDER BY threshold DESC ROWS UNBOUNDED PRECEDING)
+)
+SELECT threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(n - fp AS BIGINT) AS tn,
+  CAST(p - tp AS BIGINT) AS fn, CAST(tp AS DOUBLE) / (tp + fp) AS precision,
+  CASE WHEN p = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / p END AS recall
+FROM c
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.operators import aggregates as agg
@@ -107,6 +108,11 @@ def evaluate_stored_predictions_job(spark, tables_dir):
     return ev.evaluate_by_day(scan_store(spark, tables_dir))
 
 
+def alert_threshold_table_job(spark, tables_dir):
+    """What each alert threshold would have caught and missed, over records scored by a model."""
+    return ev.alert_thresholds(scan_store(spark, tables_dir).filter(F.col("prediction").isNotNull()))
+
+
 def metrics_by_sex_job(spark, tables_dir):
     return ev.metrics_by_group(scan_store(spark, tables_dir), "sex")
 

@@ -95,6 +95,13 @@ def stream_alerts_over_time_job(spark, tables_dir, topic: str = MAIN_TOPIC):
     return views.read_latest(spark, paths.output, stream.schema)
 
 
+def stream_device_volume_job(spark, tables_dir):
+    """Running volume per sending device, over all topics."""
+    stream = views.device_volume(views.scored_messages(spark, topic_export(tables_dir), topic=None))
+    paths = _run(spark, stream, "device-volume", output_mode="complete")
+    return views.read_latest(spark, paths.output, stream.schema)
+
+
 def stream_high_risk_alerts_job(spark, tables_dir, topic: str = MAIN_TOPIC):
     scored = views.scored_messages(spark, topic_export(tables_dir), topic)
     stream = views.high_risk_alerts(scored)

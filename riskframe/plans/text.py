@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import tokens
 from riskframe.operators import text as tx
-from riskframe.session import read_table
+from riskframe.session import new_run_dir, read_table
+from riskframe.sources.sinks import save_model
 
 REVIEWS_TABLE = "review_texts"
 
@@ -56,3 +59,12 @@ def classify_texts_job(spark, tables_dir):
     df = reviews(spark, tables_dir)
     train, _ = tx.review_split(df)
     return tx.classify_texts(train, df)
+
+
+def train_and_evaluate_sentiment_job(spark, tables_dir, out_dir: str | None = None):
+    """Fit the sentiment model, save it with its text stages, and measure it per label on held-out reviews."""
+    out_dir = out_dir or new_run_dir(spark, "sentiment")
+    train, held_out = tx.review_split(reviews(spark, tables_dir))
+    model = tx.scoring_model(tx.text_pipeline().fit(train))
+    save_model(model, os.path.join(out_dir, "model"))
+    return tx.label_quality(train, model.transform(held_out))

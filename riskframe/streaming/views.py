@@ -4,6 +4,7 @@
 * hourly counts by message time, late messages included (complete mode: no
   watermark, so no message is ever dropped; the state holds one row per
   hour and label);
+* running message and corrupt-message counts per sending device;
 * an append-only alerts table of records scored as risk;
 * a publisher that turns each newly arrived upload file into messages.
 
@@ -23,7 +24,7 @@ from riskframe.spec import HEART, RecordSpec
 from riskframe.streaming.consumer import decoded_stream, label_scored
 
 
-def scored_messages(spark: SparkSession, source_path: str | None, topic: str = "cardio.intake",
+def scored_messages(spark: SparkSession, source_path: str | None, topic: str | None = "cardio.intake",
                     options: dict | None = None, spec: RecordSpec = HEART, fmt: str = "parquet") -> DataFrame:
     """Label-scored stream rows that still carry the device key and message time.
 
@@ -52,6 +53,12 @@ def alerts_by_hour(scored: DataFrame, window: str = "1 hour") -> DataFrame:
                           "prediction_label", "messages")
 
 
+def device_volume(scored: DataFrame) -> DataFrame:
+    """Messages and corrupt messages per sending device; messages without a key count as one device, null."""
+    return scored.groupBy(F.col("key").alias("device")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("corrupt")).alias("corrupt"))
+
+
 def high_risk_alerts(scored: DataFrame, positive: str = "riesgo") -> DataFrame:
     """Rows scored as risk, with the device and the message time."""
     return scored.filter(F.col("prediction_label") == positive).select(

@@ -17,7 +17,7 @@ from riskframe.llm.hamming_index import group_roots
 from riskframe.llm.html_text import load_weights, main_texts
 from riskframe.llm.mixing import mixed_documents, taken_words
 from riskframe.llm.personal_data import KINDS, pattern_spans, personal_data
-from riskframe.llm.piece_encoding import MODEL_FILE, decoded, encoded, model_bytes
+from riskframe.llm.piece_encoding import MODEL_FILE, decoded, encoded, encoded_and_decoded, model_bytes
 from riskframe.llm.piece_model import PieceModel
 from riskframe.llm.quality_model import quality_scores
 from riskframe.llm.quality_rules import drop_rejected, judged_documents
@@ -122,6 +122,15 @@ def test_pieces_match_the_library_and_decode(docs):
         assert r["piece_ids"] == library.encode(r["text"] or "") and r["decoded"] == (r["text"] or "")
 
 
+def test_one_pass_gives_the_ids_and_texts_of_two(docs):
+    model = model_bytes(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    clashing = docs.withColumnRenamed("stats", "decoded").withColumnRenamed("slot", "piece_ids")
+    once, twice = encoded_and_decoded(clashing, model), decoded(encoded(clashing, model), model)
+    assert once.columns == twice.columns
+    order = lambda r: (r["doc_id"] is None, r["doc_id"])
+    assert sorted(once.collect(), key=order) == sorted(twice.collect(), key=order)
+
+
 def test_unigram_paths_are_the_best():
     pieces = ["<unk>", *"abc", "ab", "bc", "abc", "ca"]
     scores = [0.0, -3.0, -3.1, -3.2, -4.0, -3.5, -8.0, -4.4]

@@ -101,6 +101,17 @@ def predictions_report(df: DataFrame, risk: str | None = None, sex: str | None =
     return page.select("position", "total", *PROJECTED)
 
 
+def report_document(page: DataFrame, key: str) -> DataFrame:
+    """A report page as one row: ``total``, and under ``key`` the list of its records, newest first.
+
+    A page without rows gives 0 and an empty list. The page is a top-k of at
+    most 1,000 rows, so the list stays small.
+    """
+    record = F.struct(*[c for c in page.columns if c not in ("position", "total")])
+    records = F.sort_array(F.collect_list(F.struct("position", record.alias("record"))))
+    return page.agg(F.count(F.lit(1)).alias("total"), F.transform(records, lambda r: r["record"]).alias(key))
+
+
 def export_rows(df: DataFrame) -> DataFrame:
     """Predictions rendered for export: the id as text and the time as zone-less ISO-8601 text."""
     return df.select(

@@ -180,6 +180,14 @@ def predictions_report_job(spark, tables_dir, risk=None, sex=None, limit: int =
     return store.predictions_report(scan_store(spark, tables_dir), risk, sex, limit)
 
 
+def patients_report_document_job(spark, tables_dir, risk=None, sex=None, limit: int = 100):
+    return store.report_document(patients_report_job(spark, tables_dir, risk, sex, limit), "pacientes")
+
+
+def predictions_report_document_job(spark, tables_dir, risk=None, sex=None, limit: int = 200):
+    return store.report_document(predictions_report_job(spark, tables_dir, risk, sex, limit), "predicciones")
+
+
 def stats_report_job(spark, tables_dir):
     return agg.stats_report(scan_store(spark, tables_dir))
 

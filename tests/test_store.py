@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import aggregates as agg
 from riskframe.operators import evaluation as ev
 from riskframe.operators import store
+from riskframe.plans import store_reports
 from riskframe.spec import PREDICTION_SCHEMA
 
 T0 = datetime(2025, 3, 1, 10, 0, tzinfo=timezone.utc)
@@ -196,3 +197,15 @@ def test_quantiles_are_close_in_rank(spark, sf001):
             lo = sum(1 for v in vs if v < q)
             hi = sum(1 for v in vs if v <= q)
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_report_documents_hold_the_page_in_order(spark, odd):
+    for job, document, key in (
+            (store_reports.patients_report_job, store_reports.patients_report_document_job, "pacientes"),
+            (store_reports.predictions_report_job, store_reports.predictions_report_document_job, "predicciones")):
+        page = [r.asDict() for r in job(spark, odd, "alto", limit=7).orderBy("position").collect()]
+        [row] = document(spark, odd, "alto", limit=7).collect()
+        assert row["total"] == len(page) == 7
+        assert [r.asDict() for r in row[key]] == [{k: v for k, v in r.items() if k not in ("position", "total")} for r in page]
+    [empty] = store_reports.patients_report_document_job(spark, odd, sex="nobody").collect()
+    assert (empty["total"], empty["pacientes"]) == (0, [])

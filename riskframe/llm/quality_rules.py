@@ -3,9 +3,10 @@
 Sequential covering: a rule that finds rejected documents grows one threshold
 condition at a time, the one with the highest information gain; conditions
 that do not help on rows held back are pruned from its end; then the rows that
-it covers are set aside and the next rule is learned. Spark counts labelled
-rows per threshold for each step; the driver sees those counts only. The
-finished list is one chain of ``when`` expressions.
+it covers are set aside and the next rule is learned. Every value that occurs
+can bound a condition, so junk is found however small its share. Spark compares
+the thresholds; the driver sees the best one only. The finished list is one
+chain of ``when`` expressions.
 
 Documents with too few words, or too many of them in repeated passages, fail
 whatever the learned rules say. Null text counts as empty. Without labelled
@@ -14,18 +15,17 @@ rows of both kinds no rule is learned.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.statistics import ratios, with_statistics
 from riskframe.llm.tables import documents, stage
 from riskframe.session import read_table
 
-THRESHOLDS = 32
+BINS = 32
 MAX_RULES = 8
 MAX_CONDITIONS = 3
 MIN_PRECISION = 0.9
@@ -40,30 +40,43 @@ def condition(features: dict[str, Column], rule: list[Condition]) -> Column:
     return reduce(and_, [features[name] >= t if side == ">=" else features[name] < t for name, side, t in rule])
 
 
-def grow(rows: DataFrame, names: list[str], cuts: dict[str, list[float]]) -> list[Condition]:
-    """One rule, from rows with ``bad`` (1 or 0) and the number of cuts at or below each feature's value."""
+def best_condition(rows: DataFrame, names: list[str]) -> Condition | None:
+    """The threshold condition with the highest information gain, from rows with ``bad``, ``good``, features and their bins.
+
+    Every gap between two neighbouring values of a feature is tried. The bins only spread the work: values
+    are summed up inside their bin and the sums of the bins below are added.
+    """
+    places = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"bin_{n}").alias("bin"), F.col(n).alias("value")) for n in names]))
+    counts = rows.select("bad", "good", places.alias("at")).groupBy("at.name", "at.bin", "at.value").agg(
+        F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    feature = Window.partitionBy("name")
+    below = feature.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = counts.groupBy("name", "bin").agg(F.sum("bad").alias("b"), F.sum("good").alias("g"), F.max("value").alias("top")).select(
+        "name", "bin", F.sum("b").over(feature).alias("all_bad"), F.sum("g").over(feature).alias("all_good"),
+        F.coalesce(F.sum("b").over(below), F.lit(0)).alias("bad_below"),
+        F.coalesce(F.sum("g").over(below), F.lit(0)).alias("good_below"), F.max("top").over(below).alias("top_below"))
+    earlier = Window.partitionBy("name", "bin").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = counts.join(F.broadcast(bins), ["name", "bin"]).select(
+        "name", "value", "all_bad", "all_good", F.coalesce(F.max("value").over(earlier), "top_below").alias("before"),
+        *[(F.col(f"{c}_below") + F.coalesce(F.sum(c).over(earlier), F.lit(0))).alias(f"{c}_below") for c in ("bad", "good")])
+
+    def choice(side: str, p: Column, n: Column) -> Column:
+        gain = p * (F.log2(p / (p + n)) - F.log2(F.col("all_bad") / (F.col("all_bad") + F.col("all_good"))))
+        return F.struct(F.when(p > 0, gain).otherwise(0.0).alias("gain"), "name", F.lit(side).alias("side"),
+                        ((F.col("before") + F.col("value")) / 2).alias("cut"))
+
+    bad, good = F.col("bad_below"), F.col("good_below")
+    best = gaps.filter("before IS NOT NULL AND all_bad > 0").agg(F.max(F.greatest(
+        choice(">=", F.col("all_bad") - bad, F.col("all_good") - good), choice("<", bad, good)))).first()[0]
+    return (best["name"], best["side"], best["cut"]) if best and best["gain"] > 0 else None
+
+
+def grow(rows: DataFrame, names: list[str]) -> list[Condition]:
+    """One rule, from rows as ``best_condition`` takes them."""
     rule: list[Condition] = []
-    while len(rule) < MAX_CONDITIONS:
-        bins = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"bin_{n}").alias("bin")) for n in names]))
-        counts = rows.select("bad", bins.alias("b")).groupBy("b.name", "b.bin").agg(
-            F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good")).collect()
-        first = [r for r in counts if r["name"] == names[0]]
-        bad, good = sum(r["bad"] for r in first), sum(r["good"] for r in first)
-        if not bad or not good:
-            break
-        base, best = math.log2(bad / (bad + good)), (0.0, None)
-        for name in names:
-            mine = [r for r in counts if r["name"] == name]
-            for k, cut in enumerate(cuts[name]):
-                p, n = (sum(r[c] for r in mine if r["bin"] > k) for c in ("bad", "good"))
-                for side, p, n in ((">=", p, n), ("<", bad - p, good - n)):
-                    if p:
-                        gain = p * (math.log2(p / (p + n)) - base)
-                        best = max(best, (gain, (name, side, cut)), key=lambda x: x[0])
-        if best[1] is None:
-            break
-        rule.append(best[1])
-        rows = rows.filter(condition({n: F.col(n) for n in names}, rule[-1:]))
+    while len(rule) < MAX_CONDITIONS and (best := best_condition(rows, names)):
+        rule.append(best)
+        rows = rows.filter(condition({n: F.col(n) for n in names}, [best]))
     return rule
 
 
@@ -80,7 +93,7 @@ def prune(rows: DataFrame, names: list[str], rule: list[Condition]) -> tuple[lis
 
 def learn_rules(labelled: DataFrame, names: list[str], key: str) -> list[list[Condition]]:
     """Ordered rules that find rows with ``bad`` = 1 by the features ``names``; every third key is held back for pruning."""
-    cuts = labelled.agg(*[F.percentile_approx(n, [k / THRESHOLDS for k in range(1, THRESHOLDS)], 10000).alias(n)
+    cuts = labelled.agg(*[F.percentile_approx(n, [k / BINS for k in range(1, BINS)], 10000).alias(n)
                           for n in names]).first()
     cuts = {n: sorted(set(cuts[n] or [])) for n in names}
     if not all(cuts.values()):
@@ -90,7 +103,7 @@ def learn_rules(labelled: DataFrame, names: list[str], key: str) -> list[list[Co
                                  *names, *bins), "labelled-statistics")
     rules: list[list[Condition]] = []
     while len(rules) < MAX_RULES:
-        rule = grow(rows.filter("NOT held"), names, cuts)
+        rule = grow(rows.filter("NOT held"), names)
         if not rule:
             break
         rule, bad, good = prune(rows.filter("held"), names, rule)

@@ -20,7 +20,7 @@ from riskframe.llm.personal_data import KINDS, pattern_spans, personal_data
 from riskframe.llm.piece_encoding import MODEL_FILE, decoded, encoded, encoded_and_decoded, model_bytes
 from riskframe.llm.piece_model import PieceModel
 from riskframe.llm.quality_model import quality_scores
-from riskframe.llm.quality_rules import drop_rejected, judged_documents
+from riskframe.llm.quality_rules import drop_rejected, judged_documents, learn_rules
 from riskframe.llm.simhash_dedup import drop_near_duplicates, near_duplicates
 from riskframe.llm.token_counts import RANK_FILE, token_counts
 from riskframe.llm.toxicity import toxicity_scores
@@ -176,6 +176,14 @@ def test_rules_and_scores_find_junk(spark):
     assert drop_rejected(docs, labels).columns == docs.columns
 
 
+def test_rules_find_rare_junk(spark):
+    # Made-up features: 1 % of the rows are junk, told by their symbols alone.
+    made = [(k, int(k % 100 == 0), (k % 7 + 1) / 50 if k % 100 == 0 else 0.0, float(k * 37 % 1000)) for k in range(6000)]
+    labelled = spark.createDataFrame(made, "doc_id long, bad int, symbols double, words double")
+    (name, side, cut), = learn_rules(labelled, ["symbols", "words"], "doc_id")[0]
+    assert (name, side) == ("symbols", ">=") and 0 < cut <= 0.02
+
+
 def test_toxicity(spark):
     # Made-up insults; the last two rows disguise one.
     rng = random.Random(3)

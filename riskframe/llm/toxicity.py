@@ -42,7 +42,7 @@ PARTS = re.compile(r"[^\W_]+")
 SHORTEST, LONGEST = 3, 10
 MAX_LABELLED = 20_000
 MAX_TERMS = 20_000
-MIN_SUPPORT, MIN_SHARE = 3, 0.01
+MIN_SUPPORT = 3
 MIN_WEIGHT = 2.0
 CAUTION = 1.64
 FOLDS = 3
@@ -95,8 +95,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     counts = stage(term_counts(labelled), "term-counts")
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     weight = odds - CAUTION * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    support = max(MIN_SUPPORT, MIN_SHARE * toxic)
-    rows = (counts.filter(F.col("toxic") >= support).withColumn("weight", weight).filter(F.col("weight") >= MIN_WEIGHT)
+    rows = (counts.filter(F.col("toxic") >= MIN_SUPPORT).withColumn("weight", weight).filter(F.col("weight") >= MIN_WEIGHT)
             .orderBy(F.desc(F.col("weight") * F.col("toxic")), "term").limit(MAX_TERMS).collect())
     found = {r["term"]: (r["toxic"], r["weight"]) for r in rows}
     longer = Counter()

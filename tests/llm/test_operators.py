@@ -23,7 +23,7 @@ from riskframe.llm.quality_model import quality_scores
 from riskframe.llm.quality_rules import drop_rejected, judged_documents, learn_rules
 from riskframe.llm.simhash_dedup import drop_near_duplicates, near_duplicates
 from riskframe.llm.token_counts import RANK_FILE, token_counts
-from riskframe.llm.toxicity import toxicity_scores
+from riskframe.llm.toxicity import learn_lexicon, toxicity_scores
 
 WORDS = "red blue green apple river stone cloud seven light paper table winter music garden open small".split()
 SCHEMA = "doc_id long, text string, source string, stats string, slot int, n_chars long"
@@ -195,6 +195,13 @@ def test_toxicity(spark):
     assert all(found[k] == (k % 4 == 0) for k in range(400)) and found[400] == 1 and found[401] == 0
 
 
+def test_rare_insults_enter_the_lexicon(spark):
+    # Made-up insults; one is in 8 of 1,000 toxic texts.
+    texts = [("snarfle" if k < 8 else "grobble", 1) for k in range(1000)] + [("", 0)] * 9000
+    labelled = spark.createDataFrame([(f"{WORDS[k % len(WORDS)]} {text}", toxic) for k, (text, toxic) in enumerate(texts)], "text string, toxic int")
+    assert {" snarfle ", " grobble "} <= learn_lexicon(labelled).keys()
+
+
 def test_main_text():
     page = ('<body><nav><a href="/">Home</a></nav><div class="cookie">We use cookies</div><article><h1>Storm &amp; sea</h1>'
             "<p>Boats   were\ngone.</p></article><footer>All rights reserved.</footer></body>")

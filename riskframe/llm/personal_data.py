@@ -3,11 +3,12 @@
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers in standard form. Other writings of the same data (a phone number
 without its plus sign, a card number with dots) are left to a conditional
-random field over the tokens that hold a digit or an at sign; no other token
-can carry these kinds, so leaving them out changes nothing. Neighbouring tokens
-share a potential, and so do distant tokens that are equal or end in the same
-digits or name the same mailbox. Loopy message passing, with the pattern spans
-as fixed evidence, then settles one consistent labelling per document.
+random field over the tokens that hold a digit, an at sign or a bracketed "at"
+between a name and a domain. Data written in words alone, such as "jane at
+example dot com", is not looked for. Neighbouring tokens share a potential, and
+so do distant tokens that are equal or end in the same digits or name the same
+mailbox. Loopy message passing, with the pattern spans and the written-out
+addresses as fixed evidence, then settles one consistent labelling per document.
 
 The weights are fitted on a bounded sample of the documents themselves: each
 pattern span there is also written in another form behind its text, and the
@@ -38,6 +39,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile("[^0-9]+")
 MARK = re.compile("[0-9@]")
 TOKEN_END = re.compile(r"\S*")
+WRITTEN_AT = re.compile(r"(?<=[A-Za-z0-9._%+-]) ?[(\[{](?i:at)[)\]}] ?(?=[A-Za-z0-9-]++(?:\.|[(\[{](?i:dot)[)\]}])[A-Za-z0-9])")
 EDGES = ".,;:!?\"'()[]{}<>"
 
 SAMPLE_DOCS = 4000
@@ -72,7 +74,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def marked_tokens(text: str) -> list[tuple[int, int]]:
-    """Spans of the white-space separated tokens with a digit or an at sign, without punctuation around them."""
+    """Spans of the white-space separated tokens with a digit or an at sign, also a written one, without punctuation around them."""
+    text = WRITTEN_AT.sub(lambda m: "@" * len(m[0]), text)
     tokens, last = [], 0
     while m := MARK.search(text, last):
         at = m.start()
@@ -86,14 +89,14 @@ def marked_tokens(text: str) -> list[tuple[int, int]]:
 
 
 def shape(token: str) -> tuple[int, ...]:
-    """Discrete features: at sign, letters, number of digits by range, dots, dashes or slashes, a card's check digit."""
+    """Discrete features: at sign (2 if written out), letters, number of digits by range, dots, dashes or slashes, a card's check digit."""
     number = DIGITS.sub("", token)
     digits = len(number)
-    return ("@" in token, any(c.isalpha() for c in token), int(np.searchsorted([1, 3, 5, 8, 12, 16, 20], digits, "right")),
+    return (2 if WRITTEN_AT.search(token) else int("@" in token), any(c.isalpha() for c in token), int(np.searchsorted([1, 3, 5, 8, 12, 16, 20], digits, "right")),
             min(token.count("."), 3), min(sum(map(token.count, "-/")), 3), 13 <= digits <= 19 and luhn(number))
 
 
-SIZES = (2, 2, 8, 4, 4, 2)
+SIZES = (3, 2, 8, 4, 4, 2)
 LABELS = len(KINDS) + 1
 CHAIN = sum(SIZES)
 WIDTH = CHAIN + 3 * LABELS
@@ -103,7 +106,7 @@ class Graph:
     """Tokens, labels and edges of several documents; label 0 is none, others are kinds plus one, -1 is open."""
 
     def __init__(self):
-        self.doc, self.span, self.shape, self.label = [], [], [], []
+        self.doc, self.span, self.shape, self.label, self.matched = [], [], [], [], []
         self.chain, self.skip = [], []
 
     def add(self, doc: int, text: str, spans: list[Span]) -> None:
@@ -117,12 +120,14 @@ class Graph:
             self.doc.append(doc)
             self.span.append((start, end))
             self.shape.append(shape(token))
-            self.label.append(spans[at][0] + 1 if inside else -1)
+            self.label.append(spans[at][0] + 1 if inside else 1 if self.shape[-1][0] == 2 else -1)
+            self.matched.append(inside)
             if before is not None and start - before <= 3:
                 self.chain.append((node - 1, node))
             before = end
             digits = DIGITS.sub("", token)
-            keys = {token.lower(), digits[-7:] if len(digits) >= 7 else "", token.lower().partition("@")[0] if "@" in token else ""}
+            mailbox, at_sign, _ = WRITTEN_AT.sub("@", token).lower().partition("@")
+            keys = {token.lower(), digits[-7:] if len(digits) >= 7 else "", mailbox if at_sign else ""}
             for key in keys:
                 if len(key) >= 4:
                     if key in seen:
@@ -231,9 +236,9 @@ def added_spans(texts: list[str], found: list[list[Span]], weights: np.ndarray)
         return added
     p = beliefs(graph, weights)
     chained = {b for _, b in graph.chain}
-    for node in np.flatnonzero((np.array(graph.label) < 0) & (p[:, 1:].max(1) >= SURE)):
+    for node in np.flatnonzero(~np.array(graph.matched) & (p[:, 1:].max(1) >= SURE)):
         kind, (start, end), spans = int(p[node, 1:].argmax()), graph.span[node], added[graph.doc[node]]
-        if spans and node in chained and spans[-1][0] == kind and spans[-1][2] == graph.span[node - 1][1]:
+        if kind and spans and node in chained and spans[-1][0] == kind and spans[-1][2] == graph.span[node - 1][1]:
             start = spans.pop()[1]
         spans.append((kind, start, end))
     return added

@@ -163,6 +163,15 @@ def test_personal_data(spark):
     assert [r["n_email"] for r in found] == [1, 0, 0] and set(found[0]["base_spans"].split(",")) <= set(found[0]["spans"].split(","))
 
 
+def test_written_out_addresses(spark):
+    # Made-up addresses.
+    forms = ["jane.doe(at)example.com", "jane.doe[AT]example.com", "jane.doe (at) example.com", "jane.doe{at}example[dot]com"]
+    texts = [f"Ask {form}, not f(at) or us (at) noon" for form in forms] + ["a(at)b.io, c(at)d.io"]
+    found = {r["doc_id"]: r["spans"] for r in personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[k] for k in range(4)] == [f"email:4:{4 + len(form)}" for form in forms]
+    assert found[4] == "email:0:9,email:11:20"
+
+
 def test_rules_and_scores_find_junk(spark):
     made = rows(count=600)
     docs, labels = spark.createDataFrame(made, SCHEMA), labelled(spark, made)

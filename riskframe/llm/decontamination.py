@@ -16,25 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.tables import documents, stage
+from riskframe.llm.tables import LETTERS, documents, lower_words, stage
 from riskframe.session import read_table
 
 WINDOW_WORDS = 10
 #: Benchmark fingerprints that are broadcast at once; more are searched in several passes.
 PASS_PRINTS = 1_000_000
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
-
-def lower_words(text: Column) -> Column:
-    """The words of a text, with A to Z in lower case."""
-    lower = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -136,7 +127,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
         .groupBy("sets").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
         .select("sets", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"))
     )
-    counted = docs.select(docs[id_col], text_key, F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    counted = docs.select(docs[id_col], text_key, F.coalesce(F.regexp_count(docs[text_col], F.lit(LETTERS)), F.lit(0)).cast("long").alias("n_words"))
     return counted.join(found.join(named, "sets"), "text_key", "left").select(
         id_col, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("n_items", F.lit(0)).alias("n_items"),
         F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"))

@@ -7,6 +7,7 @@ form feed and carriage return.
 from __future__ import annotations
 
 import uuid
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from riskframe.session import read_table, work_root
 
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+#: Runs of digits, letters A to Z and characters beyond ASCII, and what lies between them.
+LETTERS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_LETTERS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,3 +49,9 @@ def word_count(text: Column) -> Column:
 def labelled_fold(id_col: Column, folds: int, fold: int) -> Column:
     """Whether an id belongs to one of ``folds`` equal parts, by CRC-32 of the id as text; null belongs to none."""
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def lower_words(text: Column) -> Column:
+    """The runs of :data:`LETTERS` in a text, with A to Z in lower case; none for null."""
+    lower = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    return F.array_remove(F.split(lower, BETWEEN_LETTERS), "")

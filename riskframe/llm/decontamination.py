@@ -88,7 +88,8 @@ def benchmark_passages(items: DataFrame) -> tuple[DataFrame, DataFrame]:
 def shared_windows(docs: DataFrame, prints: DataFrame, sizes: list[int], pass_prints: int) -> DataFrame:
     """Windows of the documents (``text_key``, ``words``) that may be benchmark passages: key, ``start``, ``size`` and ``passage``."""
     marked = docs.withColumn("prints", F.concat(*[window_prints(F.col("words"), n) for n in sizes]))
-    marked = marked.select("text_key", "words", F.explode("prints").alias("at")).select("text_key", "words", "at.*")
+    # An outer generator, as Spark would filter on the prints of an inner one before it and compute them again for each condition.
+    marked = marked.select("text_key", "words", F.explode_outer("prints").alias("at")).select("text_key", "words", "at.*")
     passes = -(-prints.count() // pass_prints) or 1
     last = F.least(F.col("start") + F.col("size") - F.floor((F.col("size") + 1) / 2).cast("int"), F.size("words") - F.col("size") + 1)
 

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import risk_label
+from riskframe.session import new_run_dir, written
 from riskframe.spec import HEART, RecordSpec
 
 SPLIT_SEED = 42
 # Share of the md5 key space below this 4-hex-digit bound goes to training (about 80%).
 TRAIN_BOUND = "cccd"
-FIT_PARTS = 16
+# A fit runs on one part per so many rows, and on the least number of parts at least.
+FIT_PART_ROWS = 100_000
+LEAST_FIT_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -141,19 +144,28 @@ def forest(params: ForestParams = ForestParams(), label: str = "heart_disease")
         maxMemoryInMB=params.max_memory_mb, cacheNodeIds=params.cache_node_ids)
 
 
-def training_rows(train: DataFrame, spec: RecordSpec = HEART, key: str = "line_id", parts: int = FIT_PARTS) -> DataFrame:
+def fit_parts(rows: int, part_rows: int = FIT_PART_ROWS) -> int:
+    """Number of parts that a fit deals ``rows`` training rows into."""
+    return max(LEAST_FIT_PARTS, -(-rows // part_rows))
+
+
+def training_rows(train: DataFrame, spec: RecordSpec = HEART, key: str = "line_id", part_rows: int = FIT_PART_ROWS) -> DataFrame:
     """Labelled rows with a double label, cached for the fit's passes.
 
     The forest draws its samples per partition, so rows are dealt by ``key``
-    into a fixed number of ordered parts. The same rows then give the same
-    model on any cluster. Raise ``parts`` for training sets beyond memory.
+    into ordered parts whose number follows from the number of rows alone. The
+    same rows then give the same model on any cluster, and more rows give more
+    tasks. The rows are written once, so neither counting them nor a lost
+    executor derives them again from their source.
     """
     data = labelled_records(train, spec).withColumn(spec.label, F.col(spec.label).cast("double"))
-    return data.repartition(parts, key).sortWithinPartitions(key).persist()
+    data = written(data, new_run_dir(data.sparkSession, "training-rows"))
+    return data.repartition(fit_parts(data.count(), part_rows), key).sortWithinPartitions(key).persist()
 
 
-def fit_classifier(train: DataFrame, classifier, spec: RecordSpec = HEART, key: str = "line_id") -> PipelineModel:
-    data = training_rows(train, spec, key)
+def fit_classifier(train: DataFrame, classifier, spec: RecordSpec = HEART, key: str = "line_id",
+                   part_rows: int = FIT_PART_ROWS) -> PipelineModel:
+    data = training_rows(train, spec, key, part_rows)
     try:
         return Pipeline(stages=[*encoder_stages(spec), classifier]).fit(data)
     finally:
@@ -161,16 +173,16 @@ def fit_classifier(train: DataFrame, classifier, spec: RecordSpec = HEART, key:
 
 
 def fit_forest(train: DataFrame, spec: RecordSpec = HEART, params: ForestParams = ForestParams(),
-               key: str = "line_id") -> PipelineModel:
+               key: str = "line_id", part_rows: int = FIT_PART_ROWS) -> PipelineModel:
     """Fit the encoders and a random forest on labelled training rows, which ``key`` tells apart."""
-    return fit_classifier(train, forest(params, spec.label), spec, key)
+    return fit_classifier(train, forest(params, spec.label), spec, key, part_rows)
 
 
 def fit_logistic(train: DataFrame, spec: RecordSpec = HEART, reg_param: float = 0.01,
-                 max_iter: int = 100) -> PipelineModel:
+                 max_iter: int = 100, part_rows: int = FIT_PART_ROWS) -> PipelineModel:
     """Fit the encoders and a logistic regression, the alternative classifier."""
     return fit_classifier(train, LogisticRegression(featuresCol="features", labelCol=spec.label, regParam=reg_param,
-                                                    maxIter=max_iter), spec)
+                                                    maxIter=max_iter), spec, part_rows=part_rows)
 
 
 def score_batch(model: PipelineModel, df: DataFrame, keep: list[str] | None = None,

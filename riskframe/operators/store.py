@@ -1,9 +1,11 @@
 """Filters, projections and newest-first pages over the prediction store.
 
-Pages are top-k queries: ``orderBy(...).limit(k)`` plans as a
-``TakeOrderedAndProject``, so each task keeps only its own k newest rows and
-no full sort happens. Ties on the processing time, which a micro-batch shares,
-are broken by ``record_id`` so the page is deterministic.
+Pages are read in two steps. The first finds the oldest time on the page from
+the times alone. The second pushes it down as a filter, so full rows are read
+only from files and row groups that are new enough. Both steps are top-k
+queries: each task keeps its own newest rows and no full sort happens. Ties on
+the processing time, which a micro-batch shares, are broken by ``record_id``
+so the page is deterministic.
 """
 
 from __future__ import annotations
@@ -70,10 +72,20 @@ def newest_first() -> list:
     return [F.col("timestamp").desc(), F.col("record_id").desc()]
 
 
+def since_nth_newest(df: DataFrame, n: int) -> DataFrame:
+    """The rows whose time is at least the n-th newest, ties included, and those without a time.
+
+    A store with fewer rows is kept whole.
+    """
+    times = df.filter(F.col("timestamp").isNotNull()).select("timestamp").orderBy(F.desc("timestamp")).limit(n)
+    oldest = times.agg(F.min("timestamp")).scalar()
+    return df.filter(F.col("timestamp") >= oldest).unionByName(df.filter(F.col("timestamp").isNull()))
+
+
 def latest_n(df: DataFrame, limit: int = 100, cap: int = 500) -> DataFrame:
-    """The newest ``min(limit, cap)`` rows with their 1-based ``position``."""
+    """The newest ``min(limit, cap)`` rows with their 1-based ``position``; rows without a time come last."""
     n = page_size(limit, cap)
-    page = df.orderBy(*newest_first()).limit(n)
+    page = since_nth_newest(df, n).orderBy(*newest_first()).limit(n)
     return page.withColumn("position", F.row_number().over(Window.orderBy(*newest_first())).cast("int"))
 
 

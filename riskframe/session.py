@@ -28,6 +28,8 @@ def build_session(master: str = "local[*]", app_name: str = "riskframe",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Times stored this way have statistics, by which reports skip old files and row groups.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
@@ -68,3 +70,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table that several later steps read, and read it back, which cuts its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

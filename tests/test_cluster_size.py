@@ -19,7 +19,8 @@ cores, tables_dir = sys.argv[1:]
 spark = build_session(f"local[{cores}]", shuffle_partitions=int(cores))
 spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-tests-"))
 train, test = labelled_split(spark, tables_dir)
-model = ml.fit_forest(train, params=ml.ForestParams(num_trees=10, max_depth=5))
+model = ml.fit_forest(train, params=ml.ForestParams(num_trees=10, max_depth=5), part_rows=5)
+assert ml.fit_parts(train.count(), 5) > ml.LEAST_FIT_PARTS
 for row in ml.score_batch(model, test, keep=["line_id"]).orderBy("line_id").collect():
     print("score", row["line_id"], row["probability"])
 """

@@ -36,6 +36,13 @@ def test_split_is_keyed_md5(spark, sf001):
     assert got == again
 
 
+def test_more_training_rows_give_more_parts(spark):
+    train = _records(spark, [_row(i, hd=i % 3) for i in range(300)])
+    few, many = ml.training_rows(train), ml.training_rows(train, part_rows=5)
+    assert few.count() == many.count() == 200
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (ml.LEAST_FIT_PARTS, 40)
+
+
 def test_indexes_follow_frequency_then_value(spark):
     train = _records(spark, [_row(1, "M"), _row(2, "M"), _row(3, "F"), _row(4, ""), _row(5, "F"),
                              _row(6, "b"), _row(7, None)])

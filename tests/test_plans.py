@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskframe.operators.store import latest_n, since_nth_newest
 from riskframe.plans import intake, store_reports, text, topic
 
 
@@ -23,6 +25,32 @@ def test_pages_are_top_k(spark, sf001):
     assert "Sort [" not in plan.split("TakeOrderedAndProject")[1]
 
 
+def scanned_rows(plan) -> dict[str, int]:
+    """Rows that each file scan of a finished plan read, by the columns it read."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return scanned_rows(plan.finalPhysicalPlan())
+    if "QueryStage" in plan.nodeName():
+        return scanned_rows(plan.plan())
+    if plan.nodeName().startswith("Scan"):
+        return {plan.simpleString(1000).split("PushedFilters: ")[1]: plan.metrics().apply("numOutputRows").value()}
+    found = {}
+    for k in range(plan.children().size()):
+        found |= scanned_rows(plan.children().apply(k))
+    return found
+
+
+def test_a_page_reads_full_rows_only_from_its_oldest_time_on(spark, tmp_path):
+    path = str(tmp_path / "store")
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("record_id"), F.timestamp_seconds(F.floor(F.col("id") / 1000)).alias("timestamp"),
+                                      F.lit("riesgo").alias("prediction_label"))
+    rows.repartitionByRange(20, "timestamp").write.parquet(path)
+    page = since_nth_newest(store_scan := spark.read.parquet(path), 50)
+    assert page.count() == 1000 and latest_n(store_scan, 50).filter("timestamp < timestamp_seconds(19)").isEmpty()
+    page.collect()
+    read = scanned_rows(page._jdf.queryExecution().executedPlan())
+    assert sorted(read.values()) == [0, 1000] and any("GreaterThanOrEqual(timestamp" in scan for scan in read)
+
+
 def test_counts_read_no_columns(spark, sf001):
     plan = _plan(store_reports.count_records_job(spark, sf001))
     assert "ReadSchema: struct<>" in plan
@@ -40,8 +68,6 @@ def test_no_python_per_row(spark, sf001, job):
 
 
 def test_filter_on_decoded_columns_does_not_parse_again(spark, sf001):
-    from pyspark.sql import functions as F
-
     from riskframe.operators import topic as tp
 
     msgs = spark.read.parquet(f"{sf001}/intake_messages.parquet")

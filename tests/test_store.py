@@ -42,6 +42,14 @@ def test_empty_store_reports(spark):
     assert agg.recent_alert_means(empty).first()["alerts"] == 0
 
 
+def test_pages_of_short_stores_and_rows_without_a_time(spark):
+    docs = [_doc(i, ts=None if i % 3 == 0 else T0 + timedelta(hours=i // 2)) for i in range(12)]
+    newest = sorted(docs, key=lambda d: (d[-1] is not None, d[-1] or T0, d[0]), reverse=True)
+    for n in (1, 5, 8, 9, 10, 100):
+        page = store.latest_n(_store(spark, docs), n).orderBy("position").collect()
+        assert [r["record_id"] for r in page] == [d[0] for d in newest[:n]]
+
+
 def test_stats_report_groups_and_mean(spark):
     docs = [_doc(1, "M", "riesgo", 0.9), _doc(2, "f", "sin_riesgo", None), _doc(3, "", "riesgo", -1.0),
             _doc(4, None, "sin_riesgo", 0.2), _doc(5, "F", "riesgo", 0.5)]

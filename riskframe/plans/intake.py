@@ -18,6 +18,7 @@ from riskframe.functions.json_codec import encode_record
 from riskframe.operators.intake import duplicate_upload_files, rejected_row_summary
 from riskframe.session import new_run_dir, read_table
 from riskframe.sources import csv_lines as csv
+from riskframe.sources.messages import message_headers
 from riskframe.sources.sinks import message_sink, write_json_lines
 from riskframe.spec import HEART, RecordSpec
 
@@ -95,13 +96,13 @@ def publish_records(lines: DataFrame, out_dir: str, fmt: str = "parquet", target
                     options: dict | None = None, spec: RecordSpec = HEART) -> dict:
     """The producer job: type and validate uploaded lines, quarantine rejects, publish valid records.
 
-    Messages carry no key. With ``fmt="kafka"`` the records go to the topic in
+    Messages carry no key, but an id made from ``line_id`` in their headers. With ``fmt="kafka"`` the records go to the topic in
     ``options``; otherwise to the ``target`` folder (by default under
     ``out_dir``). Returns the paths written and the count of messages sent,
     which is also written to ``out_dir/sent`` as a JSON document.
     """
     valid, _ = write_validation(lines, out_dir, spec)
-    messages = valid.select("line_id", encode_record(spec).alias("value"))
+    messages = valid.select("line_id", encode_record(spec).alias("value"), message_headers("line_id").alias("headers"))
     target = target or os.path.join(out_dir, "messages")
     message_sink(messages, fmt, target, options)
     sent = valid.agg(F.count(F.lit(1)).alias("sent"))

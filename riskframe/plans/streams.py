@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from riskframe.plans.intake import LINES_TABLE, PUBLISHED_SCHEMA, upload_lines
 from riskframe.plans.models import train_and_evaluate
 from riskframe.session import new_run_dir
-from riskframe.sources.messages import file_stream, record_id
+from riskframe.sources.messages import FILES_PER_BATCH, file_stream, record_id
 from riskframe.sources.sinks import load_model, read_batches
 from riskframe.streaming import views
 from riskframe.streaming.consumer import (
@@ -110,7 +110,8 @@ def stream_high_risk_alerts_job(spark, tables_dir, topic: str = MAIN_TOPIC):
 
 
 def upload_stream(spark: SparkSession, tables_dir: str, options: dict | None = None) -> DataFrame:
-    """The upload table as a file stream; each file's lines arrive together."""
+    """The upload table as a file stream; a micro-batch takes at most ``FILES_PER_BATCH`` of its files unless ``options`` say otherwise."""
+    options = {"maxFilesPerTrigger": str(FILES_PER_BATCH)} | (options or {})
     return file_stream(spark, os.path.join(tables_dir, f"{LINES_TABLE}.parquet"), LINES_SCHEMA, options=options)
 
 
@@ -122,5 +123,5 @@ def stream_publish_csv_uploads_job(spark, tables_dir, out_dir: str | None = None
              .foreachBatch(views.upload_publisher(out_dir))
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return read_batches(spark, os.path.join(out_dir, "messages"), PUBLISHED_SCHEMA)
+    return views.read_published(spark, out_dir, "messages", PUBLISHED_SCHEMA)
 

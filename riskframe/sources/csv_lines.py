@@ -28,6 +28,7 @@ from riskframe.spec import HEART, RecordSpec
 _CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 LINE_KEYS = ["line_id", "file_name", "line_no"]
+LAYOUT_REASONS = ["short_row", "no_header"]
 
 
 def _unquote(c: Column) -> Column:
@@ -89,8 +90,8 @@ def typed_lines(lines: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
     """Every non-empty data line typed into a record, with what validation needs.
 
     Besides the record fields, rows carry ``short_row`` (fewer cells than the
-    header) and ``failed`` (sorted names of number fields whose present cell
-    did not parse).
+    header), ``no_header`` (no header line of the file is there) and ``failed``
+    (sorted names of number fields whose present cell did not parse).
     """
     rows = _with_cells(lines, spec)
     typed = []
@@ -112,7 +113,7 @@ def typed_lines(lines: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
     short = F.coalesce(F.size("cells") < F.col("header_cells"), F.lit(False))
     return rows.select(
         *LINE_KEYS, *typed,
-        short.alias("short_row"),
+        short.alias("short_row"), F.col("header_cells").isNull().alias("no_header"),
         F.array_sort(F.filter(F.array(*failed), lambda x: x.isNotNull())).alias("failed"),
     )
 
@@ -135,14 +136,14 @@ def normalize_records(lines: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
 def checked_lines(lines: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
     """Typed lines with ``reasons`` and ``outcome`` (``valid`` or ``rejected``).
 
-    A line is rejected when it is shorter than its header or a number field
-    present in the header failed to parse. ``reasons`` lists the failed
-    fields, sorted, plus ``short_row``; it is empty for valid lines.
+    A line is rejected when its file has no header, when it is shorter than
+    its header, or when a number field present in the header failed to parse.
+    ``reasons`` lists the failed fields, sorted, plus ``short_row`` or
+    ``no_header``; it is empty for valid lines.
     """
     rows = typed_lines(lines, spec)
-    reasons = F.array_sort(F.concat(
-        F.col("failed"), F.when(F.col("short_row"), F.array(F.lit("short_row"))).otherwise(
-            F.array().cast("array<string>"))))
+    layout = F.array(*[F.when(F.col(c), F.lit(c)) for c in LAYOUT_REASONS])
+    reasons = F.array_sort(F.concat("failed", F.filter(layout, lambda r: r.isNotNull())))
     rows = rows.withColumn("reasons", reasons)
     outcome = F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
     return rows.select(*LINE_KEYS, *spec.names, "reasons", outcome.alias("outcome"))
@@ -167,7 +168,7 @@ def split_valid_rejected(lines: DataFrame, spec: RecordSpec = HEART) -> tuple[Da
 
 def reject_reasons(spec: RecordSpec = HEART) -> list[str]:
     """Every reason a line can be rejected for."""
-    return sorted([f.name for f in spec.number_fields] + ["short_row"])
+    return sorted([f.name for f in spec.number_fields] + LAYOUT_REASONS)
 
 
 def csv_scan_inferred(lines: DataFrame, spec: RecordSpec = HEART) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.sources.sinks import is_folder
+from riskframe.sources.offsets import once_per_position
+from riskframe.sources.versions import is_folder
 
 POSITION = ["topic", "partition", "offset"]
 FILES_PER_BATCH = 256
@@ -41,6 +42,26 @@ def device(key="key") -> Column:
     return F.col(key).cast("string")
 
 
+MESSAGE_ID = "message-id"
+
+
+def message_headers(id_col: str) -> Column:
+    """Message headers that carry a stable id, so that readers can tell a message that was sent twice."""
+    return F.array(F.struct(F.lit(MESSAGE_ID).alias("key"), F.col(id_col).cast("string").cast("binary").alias("value")))
+
+
+def without_resent(messages: DataFrame) -> DataFrame:
+    """Messages with ``headers``, each id once; those without an id all stay.
+
+    A batch that failed after it had reached the broker is sent again, with
+    the same ids at new offsets.
+    """
+    ids = F.transform(F.filter("headers", lambda h: h["key"] == MESSAGE_ID), lambda h: h["value"])
+    marked = messages.withColumn("message_id", F.get(ids, F.lit(0)))
+    once = marked.filter(F.col("message_id").isNotNull()).dropDuplicates(["message_id"])
+    return once.unionByName(marked.filter(F.col("message_id").isNull())).drop("message_id")
+
+
 def distinct_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
     """One row per message position, optionally of one topic only.
 
@@ -94,11 +115,11 @@ def source_messages(stream: DataFrame, dedupe_positions: bool = True) -> DataFra
     """Stream messages with their id and device, each position once.
 
     A broker delivers each position once, so ``dedupe_positions`` is only
-    needed when replaying exported copies that overlap. It keeps one state
-    entry per position seen, so use it with a RocksDB state store.
+    needed when replaying exported copies that overlap. Its state is the
+    ranges of offsets seen.
     """
     if dedupe_positions:
-        stream = stream.dropDuplicates(POSITION)
+        stream = once_per_position(stream)
     return stream.select(
         record_id().alias("record_id"), *POSITION,
         device().alias("key"), "value", "timestamp",

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
+from riskframe.sources.versions import finished_versions, new_version
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -15,7 +15,7 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 def message_sink(df: DataFrame, fmt: str = "parquet", target: str | None = None,
                  options: dict | None = None) -> None:
-    """Publish rows with a ``value`` column (and optional ``key``) as messages.
+    """Publish rows with a ``value`` column (and optional ``key`` and ``headers``) as messages.
 
     ``fmt="kafka"`` writes to the topic named by the ``topic`` option with
     ``acks=all`` and three retries unless set otherwise. A file format writes
@@ -25,7 +25,7 @@ def message_sink(df: DataFrame, fmt: str = "parquet", target: str | None = None,
     if fmt == "kafka":
         options.setdefault("kafka.acks", "all")
         options.setdefault("kafka.retries", "3")
-        cols = [c for c in ("key", "value") if c in df.columns]
+        cols = [c for c in ("key", "value", "headers") if c in df.columns]
         df.select(*cols).write.format("kafka").options(**options).save()
         return
     if target is None:
@@ -38,18 +38,14 @@ def metrics_sink(metrics: DataFrame, path: str) -> str:
     return write_json_lines(metrics.coalesce(1), path)
 
 
-def batch_folder(target: str, batch_id: int) -> str:
-    return os.path.join(target, f"batch_id={batch_id}")
-
-
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
-def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> bool:
-    """Write one micro-batch to its own ``batch_id=N`` folder, replacing an earlier attempt.
+def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Write one micro-batch; readers see it once all of it is there.
 
-    Overwriting by batch id makes a rerun of an uncommitted batch idempotent.
-    Empty batches are skipped. Returns whether anything was written.
+    The rerun of a batch replaces its first attempt (see
+    :mod:`riskframe.sources.versions`), so no row is stored twice.
 
     Any other format is a database connector: it appends through ``options``
     and ``target`` is not used. The connector's own upsert by ``record_id``
@@ -57,55 +53,45 @@ def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet",
     """
     if fmt not in FILE_FORMATS:
         df.write.format(fmt).options(**(options or {})).mode("append").save()
-        return True
-    df = df.persist()
-    try:
-        if df.isEmpty():
-            return False
-        df.write.mode("overwrite").format(fmt).save(batch_folder(target, batch_id))
-        return True
-    finally:
-        df.unpersist()
+        return
+    with new_version(df.sparkSession, target, batch_name(batch_id)) as folder:
+        df.write.mode("overwrite").format(fmt).save(folder)
 
 
-def is_folder(spark, path: str) -> bool:
-    """Whether a path is a folder, on any Hadoop file system."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return files.exists(place) and files.getFileStatus(place).isDirectory()
+def batch_name(batch_id: int) -> str:
+    return f"batch_id={batch_id}"
 
 
-def path_exists(spark, path: str) -> bool:
-    """Whether a path exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def finished_batches(spark, target: str) -> dict[int, str]:
+    """The folder of each finished batch, in the order of their ids."""
+    batches = {int(name.split("=")[1]): folder for name, folder in finished_versions(spark, target).items()}
+    return dict(sorted(batches.items()))
 
 
-def read_batches(spark, target: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """Read all batch folders written by :func:`write_batch`, without the ``batch_id`` column.
+def read_batches(spark, target: str, schema=None, fmt: str = "parquet", before: int | None = None) -> DataFrame:
+    """All finished batches written by :func:`write_batch`, or those with an id below ``before``.
 
-    With a schema, a target that never received a non-empty batch reads as
-    an empty table.
+    With a schema, a target without a finished batch reads as an empty table.
     """
-    if schema is not None and not path_exists(spark, target):
+    folders = [folder for batch_id, folder in finished_batches(spark, target).items() if before is None or batch_id < before]
+    if schema is not None and not folders:
         return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(target)
-    return df.drop("batch_id") if "batch_id" in df.columns else df
+    return (reader if schema is None else reader.schema(schema)).load(folders)
 
 
 def save_model(model, path: str) -> str:
-    """Save a fitted pipeline, replacing any model already at the path."""
-    model.write().overwrite().save(path)
+    """Save a fitted pipeline as the newest version at the path; the one before stays loadable until then."""
+    with new_version(SparkSession.active(), path, "model") as folder:
+        model.write().overwrite().save(folder)
     return path
 
 
 def load_model(path: str):
-    """Load a saved pipeline; a missing or unreadable model raises."""
+    """Load the newest saved pipeline; a missing or unreadable model raises."""
     from pyspark.ml import PipelineModel
 
-    return PipelineModel.load(path)
-
+    versions = finished_versions(SparkSession.active(), path)
+    if "model" not in versions:
+        raise FileNotFoundError(f"no saved model at {path}")
+    return PipelineModel.load(versions["model"])

@@ -3,9 +3,9 @@
 Plan per micro-batch: source messages (each position once) -> decode ->
 score (a saved model, or the record's own label) -> risk label -> stamp
 the batch's processing time -> write. The writer is a ``foreachBatch``
-sink that overwrites the batch's own ``batch_id=N`` folder, so the rerun
+sink that lists a batch as finished once all of it is stored, so the rerun
 of a batch that began but did not commit replaces its first attempt
-instead of adding to it. Together with the checkpoint this gives exactly
+instead of adding to it, and readers never see half a batch. Together with the checkpoint this gives exactly
 one stored row per message across restarts. Each output folder belongs to
 one checkpoint: batch ids start again with a new checkpoint.
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.json_codec import decode_record
 from riskframe.functions.values import risk_label
 from riskframe.operators.models import score_batch
-from riskframe.sources.messages import POSITION, message_stream_source, source_messages
+from riskframe.sources.messages import message_stream_source, source_messages
 from riskframe.sources.sinks import write_batch
 from riskframe.spec import HEART, RecordSpec
 
@@ -75,7 +75,7 @@ def stamp_processing_time(df: DataFrame, clock: Column | None = None) -> DataFra
 
 
 def batch_writer(target: str, fmt: str = "parquet", options: dict | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to its own folder (see module notes)."""
+    """A ``foreachBatch`` function storing each micro-batch as a whole (see module notes)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, target, batch_id, fmt, options)
     return write
@@ -87,8 +87,7 @@ QUARANTINE_DETAILS = ["key", "value", "not_json", "bad_fields"]
 def diverting_writer(target: str, quarantine: str, fmt: str = "parquet", options: dict | None = None):
     """A ``foreachBatch`` function storing readable rows and diverting corrupt ones to a quarantine table.
 
-    Both outputs are overwritten by batch id, so a rerun batch stays exact in
-    both; a quarantined message never reaches the store.
+    A rerun batch replaces its first attempt in both outputs; a quarantined message never reaches the store.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -176,5 +175,4 @@ def positions_stream(spark: SparkSession, source_path: str, topic: str = "cardio
                      options: dict | None = None) -> DataFrame:
     """The topic as a stream of distinct messages with key text, value and message time."""
     raw = message_stream_source(spark, "parquet", source_path, options, topic)
-    return raw.dropDuplicates(POSITION).select(*POSITION, F.col("key").cast("string").alias("key"),
-                                               "value", "timestamp")
+    return source_messages(raw).drop("record_id")

@@ -8,18 +8,18 @@
 * an append-only alerts table of records scored as risk;
 * a publisher that turns each newly arrived upload file into messages.
 
-Complete-mode views write each micro-batch's full result to its own batch
-folder; :func:`read_latest` returns the newest one.
+Complete-mode views store the full result of each micro-batch;
+:func:`read_latest` returns the newest one.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.sources.messages import message_stream_source, source_messages
+from riskframe.sources.sinks import batch_name, finished_batches
+from riskframe.sources.versions import new_version
 from riskframe.spec import HEART, RecordSpec
 from riskframe.streaming.consumer import decoded_stream, label_scored
 
@@ -66,46 +66,42 @@ def high_risk_alerts(scored: DataFrame, positive: str = "riesgo") -> DataFrame:
         "oldpeak", "probability", "message_time")
 
 
-def list_batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the ``batch_id=N`` folders under ``folder``, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+def read_latest(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The newest finished batch of a complete-mode view; no rows when no message has arrived."""
+    folders = list(finished_batches(spark, folder).values())
+    return spark.read.schema(schema).parquet(folders[-1]) if folders else spark.createDataFrame([], schema)
 
 
-def read_latest(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The newest batch folder of a complete-mode view; no rows when no message has arrived."""
-    ids = list_batch_ids(spark, folder)
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(os.path.join(folder, f"batch_id={ids[-1]}"))
+def read_published(spark: SparkSession, out_dir: str, part: str, schema, before: int | None = None, last: bool = False) -> DataFrame:
+    """One ``part`` of what :func:`upload_publisher` wrote: of all finished batches, those ``before`` an id, or only the ``last`` of them."""
+    folders = [f"{folder}/{part}" for batch_id, folder in finished_batches(spark, out_dir).items() if before is None or batch_id < before]
+    folders = folders[-1:] if last else folders
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def upload_publisher(out_dir: str, spec: RecordSpec = HEART, fmt: str = "parquet", options: dict | None = None):
     """A ``foreachBatch`` function publishing the valid records of each micro-batch of upload lines.
 
-    Each micro-batch holds whole files, so every line is read by its own
-    file's header. Valid records, rejects and messages go to the batch's own
-    folders, overwritten if the batch is rerun. With ``fmt="kafka"`` the
-    messages go to the topic in ``options`` instead.
+    A file's lines may arrive in several micro-batches and in any order. The
+    header lines seen so far are kept as a table, and lines wait in another
+    until the header of their file has come. Everything a batch writes counts
+    once all of it is there, so a rerun batch replaces its first attempt:
+    ``headers``, ``waiting`` lines, ``valid`` and ``rejected`` rows and
+    ``messages``. With ``fmt="kafka"`` the messages go to the topic in
+    ``options`` instead.
     """
     from riskframe.plans.intake import publish_records
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            publish_records(batch, os.path.join(out_dir, "batches", f"batch_id={batch_id}"), fmt, options=options,
-                            target=os.path.join(out_dir, "messages", f"batch_id={batch_id}"), spec=spec)
-        finally:
-            batch.unpersist()
+        spark = batch.sparkSession
+        lines = batch.unionByName(read_published(spark, out_dir, "waiting", batch.schema, batch_id, last=True))
+        new_headers = batch.filter(F.col("line_no") == 1)
+        headers = read_published(spark, out_dir, "headers", batch.schema, batch_id).unionByName(new_headers)
+        data = lines.filter(F.col("line_no") > 1)
+        ready = data.join(headers.select("file_name"), "file_name", "left_semi")
+        ready = ready.unionByName(headers.join(data.select("file_name"), "file_name", "left_semi"))
+        with new_version(spark, out_dir, batch_name(batch_id)) as folder:
+            new_headers.write.mode("overwrite").parquet(f"{folder}/headers")
+            data.join(headers.select("file_name"), "file_name", "left_anti").select(*batch.columns).write.mode("overwrite").parquet(f"{folder}/waiting")
+            publish_records(ready, folder, fmt, options=options, spec=spec)
     return publish

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import evaluation as ev
@@ -36,6 +37,24 @@ def test_split_is_keyed_md5(spark, sf001):
     assert got == again
 
 
+def test_a_failed_save_leaves_the_old_model(spark, tmp_path):
+    path = str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError):
+        load_model(path)
+    old, new = (ml.fit_encoders(_records(spark, [_row(1, sex)])) for sex in "MF")
+    save_model(old, path)
+
+    class Interrupted:
+        def write(self):
+            raise ConnectionError("made up for the test")
+
+    with pytest.raises(ConnectionError):
+        save_model(Interrupted(), path)
+    assert ml.category_labels(load_model(path))["sex"] == ["M"]
+    save_model(new, path)
+    assert ml.category_labels(load_model(path))["sex"] == ["F"]
+
+
 def test_more_training_rows_give_more_parts(spark):
     train = _records(spark, [_row(i, hd=i % 3) for i in range(300)])
     few, many = ml.training_rows(train), ml.training_rows(train, part_rows=5)

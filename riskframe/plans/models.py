@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.operators import categories as cat
 from riskframe.operators import evaluation as ev
 from riskframe.operators import models as ml
 from riskframe.plans.intake import upload_lines
-from riskframe.session import new_run_dir
+from riskframe.session import new_run_dir, written
 from riskframe.sources import csv_lines as csv
 from riskframe.sources.sinks import load_model, metrics_sink, save_model
 from riskframe.spec import HEART
 
+CATEGORIES = [f.name for f in HEART.categorical_fields]
+
 
 def labelled_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     valid, _ = csv.split_valid_rejected(upload_lines(spark, tables_dir))
@@ -38,17 +41,23 @@ def _records_and_encoders(spark, tables_dir):
     return records, ml.fit_encoders(train)
 
 
-def index_categories_job(spark, tables_dir):
-    """Category indexes, fitted on the training part, for every record of both parts."""
+def _labelled_and_numbers(spark, tables_dir):
+    """Labelled records, and the category numbers of their training part, stored as a table."""
     valid, _ = csv.split_valid_rejected(upload_lines(spark, tables_dir))
     labelled = ml.labelled_records(valid)
-    return ml.index_categories(ml.fit_encoders(ml.train_test_split(labelled)[0]), labelled)
+    numbers = cat.category_numbers(ml.train_test_split(labelled)[0], CATEGORIES)
+    return labelled, written(numbers, os.path.join(new_run_dir(spark, "categories"), "numbers"))
+
+
+def index_categories_job(spark, tables_dir):
+    """Category indexes, numbered on the training part, for every record of both parts."""
+    labelled, numbers = _labelled_and_numbers(spark, tables_dir)
+    return cat.index_categories(labelled, numbers, CATEGORIES)
 
 
 def one_hot_encode_job(spark, tables_dir):
-    valid, _ = csv.split_valid_rejected(upload_lines(spark, tables_dir))
-    labelled = ml.labelled_records(valid)
-    return ml.one_hot_encode(ml.fit_encoders(ml.train_test_split(labelled)[0]), labelled)
+    labelled, numbers = _labelled_and_numbers(spark, tables_dir)
+    return cat.one_hot_encode(cat.index_categories(labelled, numbers, CATEGORIES), numbers, CATEGORIES)
 
 
 def assemble_features_job(spark, tables_dir):

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators import categories as cat
 from riskframe.operators import evaluation as ev
 from riskframe.operators import models as ml
 from riskframe.plans import models as jobs
@@ -76,6 +77,19 @@ def test_indexes_follow_frequency_then_value(spark):
     assert ohe[14] == [0.0, 0.0, 0.0, 0.0, 1.0]
 
 
+def test_category_table_equals_the_fitted_encoders(spark, sf001):
+    train, test = jobs.labelled_split(spark, sf001)
+    encoders, both = ml.fit_encoders(train), train.unionByName(test)
+    for job, fitted in ((jobs.index_categories_job, ml.index_categories), (jobs.one_hot_encode_job, ml.one_hot_encode)):
+        found, expected = job(spark, sf001), fitted(encoders, both)
+        assert found.columns == expected.columns and found.count() == expected.count() and found.exceptAll(expected).isEmpty()
+    rows = _records(spark, [_row(1, ""), _row(2, None), _row(3, "M"), _row(4, "M"), _row(5, "F")])
+    numbers = cat.category_numbers(rows, ["sex"])
+    assert {r["value"]: r["number"] for r in numbers.collect()} == {"M": 0.0, "": 1.0, "F": 2.0}
+    found = cat.index_categories(_records(spark, [_row(1, "X"), _row(2, None), _row(3, "F")]), numbers, ["sex"])
+    assert {r["line_id"]: r["sex_idx"] for r in found.collect()} == {1: 3.0, 2: 3.0, 3: 2.0}
+
+
 def test_features_length_and_nan_for_missing(spark, sf001):
     feats = jobs.assemble_features_job(spark, sf001)
     lengths = {r[0] for r in feats.select(F.size("features")).distinct().collect()}

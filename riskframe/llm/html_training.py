@@ -1,10 +1,11 @@
 """Training of the HTML block labeller on generated pages.
 
-``python -m riskframe.llm.html_training`` writes the weights file anew. The
+``python -m riskframe.llm.html_training`` writes the weights file anew. Most
 pages are put together from common site parts (menus, notices, adverts,
 sidebars, forms, comments, footers) around and inside an article, with random
 words, so that the labeller learns from structure and from the stock phrases
-of site furniture, not from any subject.
+of site furniture, not from any subject. The others hold little more than the
+article and no names that tell its parts apart.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from riskframe.llm.html_blocks import WIDTH, block_features, page_blocks
 from riskframe.llm.html_text import WEIGHTS, Weights, label_pages, mirrored, run_direction, sigmoid
 
 UNITS = 16
-PAGES = 9000
+PAGES = 12000
 EPOCHS = 12
+PLAIN_SHARE = 0.25
 SYLLABLES = "an be ci do er fa gi ho in ja ko le mi no or pe qua re si to un ver wi xo ya zu th sch ou é ñ ß".split()
 
 # Class and id names per part of a page, and stock phrases found there.
@@ -57,7 +59,7 @@ class PageMaker:
     def names(self, options: str | list[str], chance: float) -> str:
         options = options.split() if isinstance(options, str) else options
         if self.rng.random() > chance:
-            return self.rng.choice(["", "", f' class="{self.words(1, 2)}"'])
+            return self.rng.choice(["", "", f' class="{self.words(1, 2)}"', f' id="{self.words(1, 1)}1"'])
         extra = self.rng.choice(["", "", " " + self.words(1, 1), " wide", " box"])
         return f' {self.rng.choice(["class", "class", "id"])}="{self.rng.choice(options)}{extra}"'
 
@@ -90,8 +92,25 @@ class PageMaker:
             text = self.rng.choice([f"<b>{first}</b> {rest}", f"<a href=x>{first}</a> {rest}", f"<b>{text}<br>"])
         return {"li": f"<ul><li>{text}</li></ul>", "td": f"<table><tr><td>{text}</td></tr></table>"}.get(kind, f"<{kind}>{text}</{kind}>")
 
+    def plain_page(self) -> str:
+        """A page of little but its article: no names that tell its parts apart, few or no parts around it."""
+        rng = self.rng
+        blocks = "".join(self.paragraph() for _ in range(rng.choice([1, 1, 2, 2, 3, 5, 9])))
+        if rng.random() < 0.4:
+            title = self.sentence(1, 9)
+            self.article.add(" ".join(title.split()))
+            blocks = f"<h1>{title}</h1>" + blocks
+        for tag in rng.choice([[], ["div"], ["div"], ["div", "div"], ["main"], ["section"], ["article"]]):
+            blocks = f"<{tag}{self.names([], 0.0)}>{blocks}</{tag}>"
+        before = self.part(rng.choice(["menu", "header", "notice"])) if rng.random() < 0.25 else ""
+        after = self.part(rng.choice(["footer", "form", "comments", "sidebar"])) if rng.random() < 0.35 else ""
+        page = before + blocks + after
+        return rng.choice(["<html><body>{}</body></html>", "<html><head><title>x</title></head><body>{}</body></html>", "{}"]).format(page)
+
     def page(self) -> str:
         rng = self.rng
+        if rng.random() < PLAIN_SHARE:
+            return self.plain_page()
         around = lambda kinds, most: "".join(self.part(k) for k in rng.choices(kinds, k=rng.randint(0, most)))
         tag = rng.choice(["article", "article", "article", "main", "div", "section"])
         blocks = [self.paragraph() for _ in range(rng.choice([1, 2, 3, 5, 8, 12, 25]))]

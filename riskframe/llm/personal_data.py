@@ -64,7 +64,7 @@ def pattern_spans(text: str) -> list[Span]:
         if size:
             spans.append((0, m.start() - size, m.end()))
             last = m.end()
-    spans += [(1, *m.span()) for m in ADDRESS.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [(1, *m.span()) for m in ADDRESS.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := DIGITS.sub("", m[0])) <= 19 and luhn(digits):
             spans.append((2, *m.span()))

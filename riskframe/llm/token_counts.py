@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ from riskframe.llm.tables import documents
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROWS_OUT = 50_000
+#: White space as the split pattern knows it, in runs too long for the pattern.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -39,13 +42,24 @@ def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def encoded(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+    """Token ids of a text. A long run of white space is one piece up to its last character, which belongs to what follows."""
+    parts, last = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[last:run.start()], disallowed_special=()),
+                  np.array(encoding._encode_single_piece(text[run.start():end]), np.uint32)]
+        last = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[last:], disallowed_special=())])
+
+
 def section_counts(fields: list[str], encoding: tiktoken.Encoding, lengths: np.ndarray,
                    crossing: str = "start") -> list[tuple[int, int, int, int]]:
     """(field number, line number, characters, tokens) for every line of every field."""
     lines = [(k, n, line) for k, text in enumerate(fields) for n, line in enumerate(text.split("\n"))]
     sizes = np.array([len(line.encode()) + 1 for _, _, line in lines])
     sizes[-1] -= 1
-    tokens = lengths[encoding.encode_to_numpy("\n".join(fields), disallowed_special=())]
+    tokens = lengths[encoded("\n".join(fields), encoding)]
     ends = np.cumsum(tokens)
     places = ends - tokens if crossing == "start" else ends - 1
     owner = np.searchsorted(np.cumsum(sizes), places, "right")

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -14,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from riskframe.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from riskframe.llm.hamming_index import group_roots
+from riskframe.llm.html_blocks import page_blocks
 from riskframe.llm.html_text import load_weights, main_texts
 from riskframe.llm.mixing import mixed_documents, taken_words
 from riskframe.llm.personal_data import KINDS, pattern_spans, personal_data
@@ -22,7 +24,8 @@ from riskframe.llm.piece_model import PieceModel
 from riskframe.llm.quality_model import quality_scores
 from riskframe.llm.quality_rules import drop_rejected, judged_documents, learn_rules
 from riskframe.llm.simhash_dedup import drop_near_duplicates, near_duplicates
-from riskframe.llm.token_counts import RANK_FILE, token_counts
+from riskframe.llm.token_counts import RANK_FILE, load_encoding, section_counts, token_counts
+from riskframe.llm.token_counts import encoded as encoded_text
 from riskframe.llm.toxicity import learn_lexicon, toxicity_scores
 
 WORDS = "red blue green apple river stone cloud seven light paper table winter music garden open small".split()
@@ -217,6 +220,48 @@ def test_main_text():
     assert main_texts([page, None, ""], load_weights()) == ["Storm & sea\nBoats were gone.", "", ""]
 
 
+def test_main_text_of_plain_pages():
+    # Made-up pages: without class names, of one paragraph, without menus, and with a form inside the article.
+    lines = [f"Line {k} tells more about the river and the town." for k in range(8)]
+    body = "".join(f"<p>{line}</p>" for line in lines)
+    pages = {f"<html><body><div>{body[:2 * (len(lines[0]) + 7)]}</div></body></html>": lines[:2], f"<p>{lines[0]}</p>": lines[:1],
+             f"<div id=c1><h1>River rises</h1>{body}</div>": ["River rises", *lines],
+             f"<article><p>{lines[0]}</p><form><textarea>typed</textarea></form><p>{lines[1]}</p></article>": lines[:2]}
+    assert main_texts(list(pages), load_weights()) == ["\n".join(found) for found in pages.values()]
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<!--", "<![x[", "<div>a", "<b>x", "</b>", "<?"])
+def test_broken_pages_take_linear_time(broken):
+    start = time.perf_counter()
+    blocks = page_blocks("<p>first</p>" + broken * 100_000 + "<p>last</p>")
+    assert blocks[0].text == "first" and time.perf_counter() - start < 30
+
+
+def test_long_runs_in_one_text():
+    # Made-up numbers.
+    zeros = "0" * 5000
+    assert pattern_spans(f"at {zeros}10.0.0.1 or {zeros}300.1.1.1") == [(1, 3, 5003 + 8)]
+    encoding, lengths = load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    for text in ("a" + " " * 20_000 + "b c", "a" + "\n" * 20_000 + "b", " " * 20_000, "\u3000" * 15_000 + " x"):
+        assert encoded_text(text, encoding).tolist() == encoding.encode(text)
+    counts = section_counts(["a" + " " * 1_000_000 + "b"], encoding, lengths)
+    assert [c[2] for c in counts] == [1_000_002] and counts[0][3] >= 3
+
+
+def test_token_counts_equal_counting_token_by_token():
+    encoding, lengths = load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    rng = random.Random(8)
+    for crossing in ("start", "end"):
+        fields = ["".join(rng.choices(["word", " ", "\n", "\n\n", "é", "12", "  "], k=60)) for _ in range(3)]
+        bounds = [(k, n) for k, text in enumerate(fields) for n, line in enumerate(text.split("\n")) for _ in range(len(line.encode()) + 1)]
+        at, expected = 0, Counter()
+        for token in encoding.encode("\n".join(fields)):
+            size = len(encoding.decode_single_token_bytes(token))
+            expected[bounds[at if crossing == "start" else at + size - 1]] += 1
+            at += size
+        assert {(k, n): c for k, n, _, c in section_counts(fields, encoding, lengths, crossing) if c} == expected
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), labelled(spark, rows())
     for result in (exact_duplicates(none), near_duplicates(none), taken_words(none), judged_documents(none, labels),

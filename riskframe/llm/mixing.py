@@ -9,12 +9,18 @@ their shares. A source whose target is above its size starts again from its
 first document. A document that a block boundary or the target cuts is taken
 in parts, at word boundaries.
 
+Only blocks with a slot are taken, but for each source's last few: the
+schedule may fall short of a share by the logarithm of its length, and those
+blocks close the mix, so that the targets are met to the word.
+
 Null is a source of its own. Rows without words are never taken. Repeated rows
 are mixed as separate documents.
 """
 
 from __future__ import annotations
 
+from math import ceil, log
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +28,8 @@ from riskframe.llm.tables import documents, stage, word_count
 
 GOLDEN = (5 ** 0.5 - 1) / 2
 BLOCK_WORDS = 16384
+#: Where only words are counted, blocks can be small, as no text is cut.
+COUNTED_BLOCK_WORDS = 1024
 ORDER_BUCKETS = 4096
 SLOT_CHUNK = 65536
 SHARE_CELLS = 1024
@@ -93,14 +101,18 @@ def scheduled_slots(targets: DataFrame, slots: int) -> DataFrame:
         "source_key", "slot", (F.col("earlier") + F.row_number().over(within) - 1).alias("block"))
 
 
+def shortfall(slots: int) -> int:
+    """How many slots a source may have fewer than its share of the first ``slots``."""
+    return ceil(2 + log(slots + 1))
+
+
 def mix(measured: DataFrame, weights: tuple[float, ...] = WEIGHT_CYCLE, share: float = 1.5, repeats: int = 2,
         block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """The mix and the documents outside it, from the rows of :func:`measured_documents`.
 
     The mix has one row per part of a document in a slot: ``doc``, ``slot``,
     its words ``word_from`` (counted from 0) up to ``word_to``, with ``start``,
-    ``size``, ``source_size`` and ``target``. Blocks that the schedule's last
-    slots just miss close the mix.
+    ``size``, ``source_size`` and ``target``.
     """
     buckets = stage(measured.groupBy("source_key", "bucket").agg(
         F.first("source").alias("source"), F.sum("size").alias("words")), "source-words")
@@ -109,6 +121,7 @@ def mix(measured: DataFrame, weights: tuple[float, ...] = WEIGHT_CYCLE, share: f
     goal = F.round("target").cast("long")
     total = targets.agg(F.sum(goal)).first()[0] or 0
     slots = -(-total // block_words)
+    sure_slots = F.floor(slots * F.col("target") / (total or 1)) - shortfall(slots)
 
     earlier = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
@@ -129,7 +142,8 @@ def mix(measured: DataFrame, weights: tuple[float, ...] = WEIGHT_CYCLE, share: f
         .withColumn("block", F.explode(F.sequence(F.expr(f"begin div {block_words}"), F.expr(f"(end - 1) div {block_words}"))))
     )
     cut = F.col("block") * block_words
-    mixed = parts.join(scheduled_slots(targets, slots), ["source_key", "block"], "left").select(
+    placed = parts.join(scheduled_slots(targets, slots), ["source_key", "block"], "left").filter(F.col("slot").isNotNull() | (F.col("block") >= sure_slots))
+    mixed = placed.select(
         "doc", F.coalesce("slot", F.lit(slots)).alias("slot"), "source_key", "start", "size", "source_size", "target",
         (F.greatest("begin", cut) - F.col("begin")).alias("word_from"),
         (F.least("end", cut + block_words) - F.col("begin")).alias("word_to"))
@@ -172,4 +186,4 @@ def taken_words(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
 
 def mixed_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
-    return taken_words(documents(spark, tables_dir))
+    return taken_words(documents(spark, tables_dir), block_words=COUNTED_BLOCK_WORDS)

@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 from riskframe.operators import aggregates as agg
 from riskframe.operators import evaluation as ev
 from riskframe.operators import store
-from riskframe.session import new_run_dir
+from riskframe.operators.calibration import calibrated_scores
+from riskframe.operators.cleanup import RERUN_MINUTES, rerun_copies
+from riskframe.session import new_run_dir, written
 from riskframe.sources.predictions import prediction_scan
 from riskframe.sources.sinks import metrics_sink, write_json_lines
 
@@ -195,3 +197,16 @@ def stats_report_job(spark, tables_dir):
 def risk_summary_report_job(spark, tables_dir, limit: int = 20):
     return agg.risk_summary_report(scan_store(spark, tables_dir), limit)
 
+
+def remove_rerun_duplicates_job(spark, tables_dir, minutes: int = RERUN_MINUTES, out_dir: str | None = None):
+    """Write the store anew under ``out_dir/store`` without the copies that rerun batches left, and return those copies."""
+    out_dir = out_dir or new_run_dir(spark, "cleaned")
+    docs = scan_store(spark, tables_dir)
+    copies = written(rerun_copies(docs, minutes), os.path.join(out_dir, "copies"))
+    docs.join(copies, "record_id", "left_anti").select(*docs.columns).write.parquet(os.path.join(out_dir, "store"))
+    return copies
+
+
+def calibrate_risk_scores_job(spark, tables_dir):
+    """The true risk at each stored model score."""
+    return calibrated_scores(scan_store(spark, tables_dir))

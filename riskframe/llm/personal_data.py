@@ -3,25 +3,32 @@
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers in standard form. Other writings of the same data (a phone number
 without its plus sign, a card number with dots) are left to a conditional
-random field over the tokens that hold a digit, an at sign or a bracketed "at"
-between a name and a domain. Data written in words alone, such as "jane at
-example dot com", is not looked for. Neighbouring tokens share a potential, and
-so do distant tokens that are equal or end in the same digits or name the same
-mailbox. Loopy message passing, with the pattern spans and the written-out
-addresses as fixed evidence, then settles one consistent labelling per document.
-
-The weights are fitted on a bounded sample of the documents themselves: each
-pattern span there is also written in another form behind its text, and the
-field learns to recognise that mention.
+random field over mentions: each pattern span is one, and so is each other token
+that holds a digit, an at sign or a bracketed "at" between a name and a domain.
+Groups of digits that together repeat a number of the text are one mention.
+Data written in words alone, such as "jane at example dot com", is not looked for.
+
+Neighbouring mentions share a potential. Distant mentions that end in the same
+digits or name the same mailbox are all linked to one shared node, which knows
+the kind if a pattern found one of them. Loopy message passing runs until it
+settles and gives one consistent labelling per document.
+
+The weights are fitted on a bounded sample of the documents themselves and a few
+standard examples: each pattern span is also written in other forms behind its
+text, and the field learns to recognise these. Other numbers of the same forms are
+written there too, as numbers that mean nothing, so a date or an order number is
+not taken for personal data by its form alone.
 
 Offsets count code points, ends are exclusive. Null text counts as empty.
 """
 
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +48,19 @@ MARK = re.compile("[0-9@]")
 TOKEN_END = re.compile(r"\S*")
 WRITTEN_AT = re.compile(r"(?<=[A-Za-z0-9._%+-]) ?[(\[{](?i:at)[)\]}] ?(?=[A-Za-z0-9-]++(?:\.|[(\[{](?i:dot)[)\]}])[A-Za-z0-9])")
 EDGES = ".,;:!?\"'()[]{}<>"
+NUMBER = re.compile(r"\+?[0-9][0-9().-]*")
+GAP = re.compile(r"[ ().-]{1,3}")
+
+#: Examples of each kind from ranges set aside for documentation and tests; they count in each fit.
+EXAMPLES = ("someone@example.com", "192.0.2.10", "198.51.100.27", "4111 1111 1111 1111", "+1 202 555 0143")
+EXAMPLE_COUNT = 200
+#: A number's last digits, by which its writings are linked, and the most groups of digits that one is written in.
+KEY_DIGITS = 7
+GROUPS = 8
 
 SAMPLE_DOCS = 4000
-ROUNDS = 12
+MAX_ROUNDS = 1000
+SETTLED = 1e-3
 SURE = 0.9
 SLICE_ROWS = 500
 
@@ -102,75 +119,154 @@ CHAIN = sum(SIZES)
 WIDTH = CHAIN + 3 * LABELS
 
 
+def entity(mention: str) -> str:
+    """What the mention names, in one writing: a mailbox, the four parts of an address, or a number's last digits; empty if nothing."""
+    mailbox, at_sign, _ = WRITTEN_AT.sub("@", mention).lower().partition("@")
+    if at_sign:
+        return "@" + mailbox
+    groups = DIGITS.sub(" ", mention).split()
+    if len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in groups):
+        return ".".join(groups)
+    number = "".join(groups)
+    return number[-KEY_DIGITS:] if len(number) >= KEY_DIGITS else ""
+
+
+def common_end(a: str, b: str) -> int:
+    """Length of the longest common ending."""
+    return next((k for k, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
+
+
+def mentions(text: str, spans: list[Span]) -> list[Span]:
+    """(label, start, end) of all mentions by start: pattern spans with their kind plus one, other marked tokens with -1."""
+    found: list[Span] = []
+    for kind, start, end in sorted(spans, key=lambda s: s[1]):
+        if not found or start >= found[-1][2]:
+            found.append((kind + 1, start, end))
+    numbers = {digits[-KEY_DIGITS:]: digits for label, start, end in found if label > 2 for digits in [DIGITS.sub("", text[start:end])]}
+    others: list[Span] = []
+    run: list[tuple[int, str]] = []
+    at, last = 0, 0
+    for start, end in marked_tokens(text):
+        while at < len(found) and found[at][2] <= start:
+            at += 1
+        if at < len(found) and found[at][1] < end:
+            run = []
+            continue
+        if numbers and NUMBER.fullmatch(text, start, end):
+            run = run[1 - GROUPS:] if run and GAP.fullmatch(text, last, start) else []
+            run.append((start, DIGITS.sub("", text[start:end])))
+            digits = "".join(group for _, group in run)
+            if len(run) > 1 and (number := numbers.get(digits[-KEY_DIGITS:])):
+                missing, groups = common_end(digits, number), 0
+                while missing > 0:
+                    groups += 1
+                    missing -= len(run[-groups][1])
+                start = run[-groups][0]
+                del others[len(others) - groups + 1:]
+                run = []
+        else:
+            run = []
+        others.append((-1, start, end))
+        last = end
+    return sorted(found + others, key=lambda s: s[1])
+
+
 class Graph:
-    """Tokens, labels and edges of several documents; label 0 is none, others are kinds plus one, -1 is open."""
+    """Mentions of several documents and their links; label 0 is none, others are kinds plus one, -1 is open.
+
+    ``chain`` links neighbours. ``member`` links a mention to the shared node of what it names; ``shared`` has
+    these nodes' labels.
+    """
 
     def __init__(self):
-        self.doc, self.span, self.shape, self.label, self.matched = [], [], [], [], []
-        self.chain, self.skip = [], []
+        self.doc, self.span, self.shape, self.label = [], [], [], []
+        self.chain, self.member, self.shared = [], [], []
 
     def add(self, doc: int, text: str, spans: list[Span]) -> None:
-        spans = sorted(spans, key=lambda s: s[1])
-        at, seen, before = 0, {}, None
-        for start, end in marked_tokens(text):
-            while at < len(spans) and spans[at][2] <= start:
-                at += 1
-            inside = at < len(spans) and spans[at][1] < end
-            node, token = len(self.doc), text[start:end]
+        before, named = None, defaultdict(list)
+        for label, start, end in mentions(text, spans):
+            node, mention = len(self.doc), text[start:end]
             self.doc.append(doc)
             self.span.append((start, end))
-            self.shape.append(shape(token))
-            self.label.append(spans[at][0] + 1 if inside else 1 if self.shape[-1][0] == 2 else -1)
-            self.matched.append(inside)
+            self.shape.append(shape(mention))
+            self.label.append(label)
             if before is not None and start - before <= 3:
                 self.chain.append((node - 1, node))
             before = end
-            digits = DIGITS.sub("", token)
-            mailbox, at_sign, _ = WRITTEN_AT.sub("@", token).lower().partition("@")
-            keys = {token.lower(), digits[-7:] if len(digits) >= 7 else "", mailbox if at_sign else ""}
-            for key in keys:
-                if len(key) >= 4:
-                    if key in seen:
-                        self.skip.append((seen[key], node))
-                    seen[key] = node
-
-
-def other_form(kind: int, text: str) -> str:
-    """The same data as a person might write it outside the standard form."""
-    if kind == 0:
-        return text.replace("@", "(at)") if len(text) % 2 else text.partition("@")[0] + "@" + text.partition("@")[2].partition(".")[0]
-    digits = DIGITS.sub(" ", text).split()
-    if kind == 1:
-        return "-".join(digits)
-    return (".", "-", "")[len(text) % 3].join(["".join(digits)[k:k + 4] for k in range(0, len("".join(digits)), 4)]
-                                             if kind == 2 else digits)
+            if key := entity(mention):
+                named[key].append(node)
+        for nodes in named.values():
+            if len(nodes) > 1:
+                self.member += [(node, len(self.shared)) for node in nodes]
+                self.shared.append(next((self.label[node] for node in nodes if self.label[node] > 0), -1))
 
 
-def training_counts(docs: DataFrame) -> list:
-    """How often each combination of token shape, neighbouring labels and own label occurs, from rows (text)."""
+def other_forms(kind: int, text: str) -> list[str]:
+    """The same data as people might write it outside the standard form."""
+    if kind == 0:
+        mailbox, _, domain = text.partition("@")
+        return [f"{mailbox}(at){domain}", f"{mailbox}@{domain.partition('.')[0]}"]
+    groups = DIGITS.sub(" ", text).split()
+    if kind == 1:
+        return ["-".join(groups), "[.]".join(groups)]
+    if kind == 2:
+        number = "".join(groups)
+        groups = [number[k:k + 4] for k in range(0, len(number), 4)]
+    local = groups[1:] if kind == 3 and len("".join(groups[1:])) >= KEY_DIGITS else groups
+    return [mark.join(part) for mark in (".", "-", " ", "") for part in (groups, local)]
+
+
+def unknown_like(kind: int, form: str, seed: str) -> str:
+    """Another value of the same form, drawn by the seed."""
+    drawn = random.Random(seed + form)
+    return "".join(drawn.choices(ascii_lowercase, k=3)) + form if kind == 0 else re.sub("[0-9]", lambda _: drawn.choice(digits), form)
+
+
+def example_counts(text: str) -> Counter:
+    """How often each combination of shape, linked labels and own label occurs among the mentions of a text and of its spans' other forms."""
+    spans = pattern_spans(text)
+    parts, size = [text], len(text)
+    for kind, start, end in list(spans):
+        forms = [(kind, form) for form in other_forms(kind, text[start:end])]
+        # Once far apart and once as a list, in which each sort follows itself and the other and unknown values are repeated.
+        for mark in ("\n" * 4, ", "):
+            unknown = [(-1, unknown_like(kind, form, f"{mark}{k}")) for k, (_, form) in enumerate(forms)]
+            pairs = [pair if k % 2 else pair[::-1] for k, pair in enumerate(zip(forms, unknown))]
+            for sort, form in [(-1, "\n" * 4), *[one for pair in pairs for one in pair], *(unknown if mark == ", " else [])]:
+                parts += [mark, form]
+                size += len(mark) + len(form)
+                if sort >= 0:
+                    spans.append((sort, size - len(form), size))
+    graph = Graph()
+    graph.add(0, "".join(parts), spans)
+    # A written-out address is one wherever it stands.
+    labels = [max(label, 0) or int(s[0] == 2) for label, s in zip(graph.label, graph.shape)]
+    near = [[0, 0, 0] for _ in labels]
+    for a, b in graph.chain:
+        near[b][0], near[a][1] = labels[a] + 1, labels[b] + 1
+    named = [0] * len(graph.shared)
+    for node, shared in graph.member:
+        named[shared] = max(named[shared], labels[node])
+    for node, shared in graph.member:
+        near[node][2] = named[shared] + 1
+    return Counter((*map(int, s), *n, label) for s, n, label in zip(graph.shape, near, labels))
+
+
+def training_counts(docs: DataFrame) -> dict[tuple[int, ...], int]:
+    """The summed :func:`example_counts` of rows (text) and of the standard examples."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter = Counter()
-            for value in batch.column(0):
-                text = value.as_py() or ""
-                spans = pattern_spans(text)
-                for kind, start, end in list(spans):
-                    form = other_form(kind, text[start:end])
-                    text += "\n" + form
-                    spans.append((kind, len(text) - len(form), len(text)))
-                graph = Graph()
-                graph.add(0, text, spans)
-                labels = [max(label, 0) for label in graph.label]
-                near = [[0, 0, 0] for _ in labels]
-                for a, b in graph.chain:
-                    near[b][0], near[a][1] = labels[a] + 1, labels[b] + 1
-                for a, b in graph.skip:
-                    near[a][2], near[b][2] = labels[b] + 1, labels[a] + 1
-                counts.update((*map(int, s), *n, label) for s, n, label in zip(graph.shape, near, labels))
+            for text in batch.column(0):
+                counts.update(example_counts(text.as_py() or ""))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([list(k) for k in counts], pa.list_(pa.int32())), pa.array(list(counts.values()), pa.int64())], ["key", "n"])
 
-    return docs.mapInArrow(run, "key array<int>, n long").groupBy("key").agg(F.sum("n").alias("n")).orderBy("key").collect()
+    found = docs.mapInArrow(run, "key array<int>, n long").groupBy("key").agg(F.sum("n").alias("n")).collect()
+    counts = Counter({tuple(r["key"]): r["n"] for r in found})
+    for text in EXAMPLES:
+        counts.update({key: n * EXAMPLE_COUNT for key, n in example_counts(text).items()})
+    return dict(sorted(counts.items()))
 
 
 def indicator_rows(shapes: np.ndarray) -> np.ndarray:
@@ -181,11 +277,9 @@ def indicator_rows(shapes: np.ndarray) -> np.ndarray:
     return rows
 
 
-def fit_field(counts: list, steps: int = 400, ridge: float = 0.5) -> np.ndarray:
+def fit_field(counts: dict[tuple[int, ...], int], steps: int = 400, ridge: float = 0.1) -> np.ndarray:
     """Weights (features by labels) that maximise the pseudo-likelihood of the counted tokens."""
-    if not counts:
-        return np.zeros((WIDTH, LABELS))
-    keys, n = np.array([r["key"] for r in counts]), np.array([r["n"] for r in counts], float)
+    keys, n = np.array(list(counts)), np.array(list(counts.values()), float)
     x = np.zeros((len(keys), WIDTH))
     x[:, :CHAIN] = indicator_rows(keys[:, :len(SIZES)])
     for k in range(3):
@@ -205,25 +299,34 @@ def fit_field(counts: list, steps: int = 400, ridge: float = 0.5) -> np.ndarray:
 
 
 def beliefs(graph: Graph, weights: np.ndarray) -> np.ndarray:
-    """Label probabilities of all tokens after loopy message passing."""
-    own = indicator_rows(np.array(graph.shape, int)) @ weights[:CHAIN]
-    fixed = np.flatnonzero(np.array(graph.label) >= 0)
-    own[fixed] = -50.0
-    own[fixed, np.array(graph.label)[fixed]] = 0.0
+    """Label probabilities of all mentions once loopy message passing has settled."""
+    size = len(graph.doc)
+    own = np.concatenate([indicator_rows(np.array(graph.shape, int)) @ weights[:CHAIN], np.zeros((len(graph.shared), LABELS))])
+    labels = np.array(graph.label + graph.shared)
+    fixed = np.flatnonzero(labels >= 0)
+    own[fixed] = -1e9
+    own[fixed, labels[fixed]] = 0.0
     before, after, alike = (weights[CHAIN + k * LABELS:CHAIN + (k + 1) * LABELS] for k in range(3))
-    chain, skip = (before + after.T) / 2, (alike + alike.T) / 2
-    edges = np.array(graph.chain + graph.skip, int).reshape(-1, 2)
-    shared = np.concatenate([np.repeat(chain[None], len(graph.chain), 0), np.repeat(skip[None], len(graph.skip), 0)])
-    source, target = np.r_[edges[:, 0], edges[:, 1]], np.r_[edges[:, 1], edges[:, 0]]
-    shared = np.concatenate([shared, shared.transpose(0, 2, 1)])
-    back = np.r_[np.arange(len(edges)) + len(edges), np.arange(len(edges))]
+    chain = np.array(graph.chain, int).reshape(-1, 2)
+    member = np.array(graph.member, int).reshape(-1, 2) + (0, size)
+    # Each link passes messages both ways; ``back`` names the one that runs against each.
+    ways = [(chain, (before + after.T) / 2), (chain[:, ::-1], (before.T + after) / 2), (member, alike.T), (member[:, ::-1], alike)]
+    source, target = np.concatenate([links for links, _ in ways]).T
+    c, m = len(chain), len(member)
+    back = np.r_[c:2 * c, :c, 2 * c + m:2 * (c + m), 2 * c:2 * c + m].astype(int)
+    bounds = np.cumsum([len(links) for links, _ in ways])[:-1]
     messages, total = np.zeros((len(source), LABELS)), own
-    for _ in range(ROUNDS if len(edges) else 0):
-        sent = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + shared, axis=1)
-        messages = (messages + sent - sent.max(1, keepdims=True)) / 2
+    for _ in range(MAX_ROUNDS if len(source) else 0):
+        given = total[source] - messages[back]
+        given = np.exp(given - given.max(1, keepdims=True))
+        sent = np.log(np.concatenate([part @ np.exp(shared) for part, (_, shared) in zip(np.split(given, bounds), ways)]))
+        change = (sent - sent.max(1, keepdims=True) - messages) / 2
+        messages = messages + change
         total = own.copy()
         np.add.at(total, target, messages)
-    p = np.exp(total - total.max(1, keepdims=True))
+        if np.abs(change).max() < SETTLED:
+            break
+    p = np.exp(total[:size] - total[:size].max(1, keepdims=True))
     return p / p.sum(1, keepdims=True)
 
 
@@ -235,12 +338,8 @@ def added_spans(texts: list[str], found: list[list[Span]], weights: np.ndarray)
     if not graph.doc:
         return added
     p = beliefs(graph, weights)
-    chained = {b for _, b in graph.chain}
-    for node in np.flatnonzero(~np.array(graph.matched) & (p[:, 1:].max(1) >= SURE)):
-        kind, (start, end), spans = int(p[node, 1:].argmax()), graph.span[node], added[graph.doc[node]]
-        if kind and spans and node in chained and spans[-1][0] == kind and spans[-1][2] == graph.span[node - 1][1]:
-            start = spans.pop()[1]
-        spans.append((kind, start, end))
+    for node in np.flatnonzero((np.array(graph.label) < 0) & (p[:, 1:].max(1) >= SURE)):
+        added[graph.doc[node]].append((int(p[node, 1:].argmax()), *graph.span[node]))
     return added
 
 

@@ -18,7 +18,7 @@ from riskframe.llm.hamming_index import group_roots
 from riskframe.llm.html_blocks import page_blocks
 from riskframe.llm.html_text import load_weights, main_texts
 from riskframe.llm.mixing import mixed_documents, taken_words
-from riskframe.llm.personal_data import KINDS, pattern_spans, personal_data
+from riskframe.llm.personal_data import EXAMPLES, KINDS, added_spans, example_counts, fit_field, pattern_spans, personal_data
 from riskframe.llm.piece_encoding import MODEL_FILE, decoded, encoded, encoded_and_decoded, model_bytes
 from riskframe.llm.piece_model import PieceModel
 from riskframe.llm.quality_model import quality_scores
@@ -175,6 +175,29 @@ def test_written_out_addresses(spark):
     assert found[4] == "email:0:9,email:11:20"
 
 
+def test_repeats_in_other_forms_are_found(spark):
+    # Made-up addresses and numbers; each text names one in standard form and repeats it in others.
+    repeats = {
+        "+1 403 555 9312": ["403-555-9312", "403 555 9312", "403.555.9312", "14035559312"],
+        "4111 1111 1111 1111": ["4111.1111.1111.1111", "4111/1111/1111/1111"],
+        "10.20.30.40": ["10-20-30-40"],
+        "jane.doe@example.com": ["jane.doe@example", "jane.doe(at)example.com"],
+    }
+    texts = [f"Take {first}; on 2024-05-12, for order 20240513-88712 of 88123 4455 1029, we " + "".join(f"wrote {form}, then " for form in forms) + "left 2024-05-12"
+             for first, forms in repeats.items()]
+    found = personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for row, text, (first, forms) in zip(found, texts, repeats.items()):
+        spans = [span.split(":") for span in row["spans"].split(",")]
+        assert [text[int(a):int(b)] for _, a, b in spans] == [first, *forms] and len({kind for kind, _, _ in spans}) == 1
+
+
+def test_evidence_reaches_every_repeat():
+    # Made-up number, repeated far more often than messages would pass from one repeat to the next.
+    text = "+1 403 555 9312; " + "word 403 555 9312, " * 500 + "12 " * 1000
+    weights = fit_field(example_counts(" ".join(EXAMPLES)))
+    assert len(added_spans([text], [pattern_spans(text)], weights)[0]) == 500
+
+
 def test_rules_and_scores_find_junk(spark):
     made = rows(count=600)
     docs, labels = spark.createDataFrame(made, SCHEMA), labelled(spark, made)

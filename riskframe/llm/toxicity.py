@@ -5,7 +5,8 @@ letters and invisible characters. The lexicon holds whole words and word
 beginnings that labelled toxic documents use far more often than clean ones,
 weighted by log odds. Words that contain an entry but belong to clean text are
 exceptions and score nothing, as are phrases that the caller names. The
-matched weights and their share of the text's length enter a logistic curve.
+matched weights and their share of the text's length enter a logistic curve. It
+is fitted on texts scored by lexicons that other texts chose, as new texts are.
 
 Null and empty texts have no matches and the lowest score. Without labelled
 toxic and clean rows the lexicon is empty and every score is 0.
@@ -18,11 +19,13 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import add
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.tables import documents, labelled_fold, stage
@@ -41,10 +44,11 @@ PARTS = re.compile(r"[^\W_]+")
 
 SHORTEST, LONGEST = 3, 10
 MAX_LABELLED = 20_000
-MAX_TERMS = 20_000
 MIN_SUPPORT = 3
 MIN_WEIGHT = 2.0
 CAUTION = 1.64
+#: Parts of the labelled texts; each is scored for the curve by a lexicon of the others.
+PARTS_OF_CURVE = 5
 FOLDS = 3
 HELD_OUT = 1
 THRESHOLD = 0.7
@@ -63,40 +67,58 @@ def terms(words: Iterable[str]) -> set[str]:
     return found
 
 
-def term_counts(labelled: DataFrame) -> DataFrame:
-    """Toxic and clean documents per term, from rows (text, toxic)."""
+def term_counts(labelled: DataFrame, parts: int) -> DataFrame:
+    """Toxic and clean documents per term in each part, ``toxic_0`` and so on, from rows (text, toxic, part)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = Counter(), Counter()
-            for text, toxic in zip(batch.column(0), batch.column(1)):
-                counts[toxic.as_py()].update(terms(folded_words(text.as_py())))
-            found = list(counts[0].keys() | counts[1].keys())
+            counts: Counter = Counter()
+            for text, toxic, part in zip(*batch.columns):
+                column = 2 * part.as_py() + toxic.as_py()
+                counts.update((term, column) for term in terms(folded_words(text.as_py())))
+            found, columns = zip(*counts) if counts else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.string()), *[pa.array([c[t] for t in found], pa.int64()) for c in counts]],
-                ["term", "clean", "toxic"])
+                [pa.array(found, pa.string()), pa.array(columns, pa.int32()), pa.array(counts.values(), pa.int64())], ["term", "at", "n"])
 
-    counted = labelled.mapInArrow(run, "term string, clean long, toxic long")
-    return counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counted = labelled.select("text", "toxic", "part").mapInArrow(run, "term string, at int, n long")
+    return counted.groupBy("term").agg(*[
+        F.coalesce(F.sum(F.when(F.col("at") == 2 * part + toxic, F.col("n"))), F.lit(0)).alias(f"{kind}_{part}")
+        for part in range(parts) for toxic, kind in enumerate(("clean", "toxic"))])
+
+
+def learn_lexicons(labelled: DataFrame, parts: int) -> list[dict[str, float]]:
+    """The lexicon of rows (text, toxic, part), and behind it one for each part, learned from all the others."""
+    sizes = {r["part"]: (r["toxic"], r["clean"]) for r in labelled.groupBy("part").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).collect()}
+    counts = stage(term_counts(labelled, parts), "term-counts")
+    lexicons = []
+    for left_out in (None, *range(parts if parts > 1 else 0)):
+        used = [part for part in range(parts) if part != left_out]
+        toxic, clean = (sum(sizes.get(part, (0, 0))[k] for part in used) for k in (0, 1))
+        summed = counts.select("term", *[reduce(add, [F.col(f"{kind}_{part}") for part in used]).alias(kind) for kind in ("toxic", "clean")])
+        lexicons.append(lexicon_from(summed, toxic, clean))
+    return lexicons
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Term weights from rows (text, toxic); exceptions have weight 0.
+    """Term weights from rows (text, toxic); exceptions have weight 0."""
+    return learn_lexicons(labelled.withColumn("part", F.lit(0)), 1)[0]
+
+
+def lexicon_from(counts: DataFrame, toxic: int, clean: int) -> dict[str, float]:
+    """Term weights from the ``toxic`` and ``clean`` documents per term and their totals.
 
     A weight is the log odds less ``CAUTION`` standard errors, so rare terms
     count for little.
     A beginning gives way to a longer one that as many toxic documents hold,
     and a longer one is kept beside a shorter one only if it is clearly more
-    telling. At most ``MAX_TERMS`` candidates reach the driver.
+    telling. The lexicon is as large as the bounded number of labelled texts
+    makes it.
     """
-    sizes = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    toxic, clean = (sizes[0] or 0), (sizes[1] or 0)
     if not toxic or not clean:
         return {}
-    counts = stage(term_counts(labelled), "term-counts")
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     weight = odds - CAUTION * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    rows = (counts.filter(F.col("toxic") >= MIN_SUPPORT).withColumn("weight", weight).filter(F.col("weight") >= MIN_WEIGHT)
-            .orderBy(F.desc(F.col("weight") * F.col("toxic")), "term").limit(MAX_TERMS).collect())
+    rows = counts.filter(F.col("toxic") >= MIN_SUPPORT).withColumn("weight", weight).filter(F.col("weight") >= MIN_WEIGHT).collect()
     found = {r["term"]: (r["toxic"], r["weight"]) for r in rows}
     longer = Counter()
     for term, (n, _) in found.items():
@@ -116,7 +138,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
         if same:
             begins = begins | F.substring("term", 1, length).isin(same)
     exceptions = counts.filter(begins & F.col("term").endswith(" ") & (F.col("clean") >= MIN_SUPPORT)).filter(odds <= 1)
-    return lexicon | {r["term"]: 0.0 for r in exceptions.orderBy(F.desc("clean"), "term").limit(MAX_TERMS).collect()}
+    return lexicon | {r["term"]: 0.0 for r in exceptions.select("term").collect()}
 
 
 def automaton(lexicon: dict[str, float]) -> ahocorasick.Automaton:
@@ -144,14 +166,14 @@ def matched_weight(words: list[str], matcher: ahocorasick.Automaton) -> tuple[fl
     return sum(best.values()), len(best)
 
 
-def matches(docs: DataFrame, id_col: str, text_col: str, lexicon: dict[str, float]) -> DataFrame:
-    """Per row: id, ``weight`` and number of matched words ``hits``, and ``words``."""
+def matches(docs: DataFrame, id_col: str, text_col: str, lexicons: list[dict[str, float]], part: Column | None = None) -> DataFrame:
+    """Per row: id, ``weight`` and number of matched words ``hits``, and ``words``; ``part`` says which of the lexicons a row takes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = automaton(lexicon) if lexicon else None
+        matchers = [automaton(lexicon) if lexicon else None for lexicon in lexicons]
         for batch in batches:
             rows = []
-            for text in batch.column(1):
-                words = folded_words(text.as_py())
+            for text, k in zip(batch.column(1), batch.column(2)):
+                words, matcher = folded_words(text.as_py()), matchers[k.as_py()]
                 rows.append((*(matched_weight(words, matcher) if matcher else (0.0, 0)), len(words)))
             weight, hits, words = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -159,7 +181,8 @@ def matches(docs: DataFrame, id_col: str, text_col: str, lexicon: dict[str, floa
                 [id_col, "weight", "hits", "words"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"{id_col} {kind}, weight double, hits long, words long")
+    rows = docs.select(docs[id_col], docs[text_col], (F.lit(0) if part is None else part).alias("_part"))
+    return rows.mapInArrow(run, f"{id_col} {kind}, weight double, hits long, words long")
 
 
 def logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 50) -> np.ndarray:
@@ -190,12 +213,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         id_col, F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, max_labelled / max(known.count(), 1))
     known = stage(known.filter(F.pmod(F.xxhash64(F.lit(7), id_col), F.lit(1_000_000)) < share * 1_000_000), "toxicity-labels")
-    lexicon = learn_lexicon(docs.join(F.broadcast(known), id_col).select(F.col(text_col), "toxic"))
-    lexicon |= {f" {' '.join(folded_words(phrase))} ": 0.0 for phrase in exceptions}
-    found = stage(matches(docs, id_col, text_col, lexicon), "toxic-matches")
+    part = F.pmod(F.xxhash64(F.lit(13), id_col), F.lit(PARTS_OF_CURVE)).cast("int")
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(known), id_col).withColumn("part", part)
+    silent = {f" {' '.join(folded_words(phrase))} ": 0.0 for phrase in exceptions}
+    lexicon, *others = [found | silent for found in learn_lexicons(texts, PARTS_OF_CURVE)]
     total, density = F.log1p("weight"), F.col("weight") / F.log(F.col("words") + math.e)
-    rows = found.select(id_col, out.alias("held_out"), total.alias("total"), density.alias("density"), "hits")
-    fitted = rows.join(F.broadcast(known), id_col).select("total", "density", "toxic").collect()
+    measures = [total.alias("total"), density.alias("density")]
+    fitted = matches(texts, id_col, "text", others, F.col("part")).join(F.broadcast(known), id_col).select(*measures, "toxic").collect()
+    rows = matches(docs, id_col, text_col, [lexicon]).select(id_col, out.alias("held_out"), *measures)
     if not lexicon or len({r["toxic"] for r in fitted}) < 2:
         score = F.lit(0.0)
     else:

@@ -93,9 +93,11 @@ def prune(rows: DataFrame, names: list[str], rule: list[Condition]) -> tuple[lis
 
 def learn_rules(labelled: DataFrame, names: list[str], key: str) -> list[list[Condition]]:
     """Ordered rules that find rows with ``bad`` = 1 by the features ``names``; every third key is held back for pruning."""
-    cuts = labelled.agg(*[F.percentile_approx(n, [k / BINS for k in range(1, BINS)], 10000).alias(n)
-                          for n in names]).first()
-    cuts = {n: sorted(set(cuts[n] or [])) for n in names}
+    # Cuts between different values, not rows: a feature that is mostly zero still gets even bins.
+    values = labelled.select(F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).cast("double").alias("value")) for n in names])).alias("at"))
+    found = values.select("at.*").distinct().groupBy("name").agg(
+        F.percentile_approx("value", [k / BINS for k in range(1, BINS)], 10000).alias("cuts")).collect()
+    cuts = dict.fromkeys(names, ()) | {r["name"]: sorted(set(r["cuts"] or [])) for r in found}
     if not all(cuts.values()):
         return []
     bins = [sum((F.col(n) >= cut).cast("int") for cut in cuts[n]).alias(f"bin_{n}") for n in names]
@@ -146,11 +148,12 @@ def judged_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 def drop_rejected(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that pass the fixed and the learned rules, columns unchanged."""
-    measured = stage(with_statistics(docs.select(id_col, text_col), text_col).select(id_col, "stats"), "statistics")
-    rules = rules_from(measured, labels, id_col)
     held = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[text_col].alias("text"))
+    # The texts are written with their statistics: reading them again costs far less than counting again.
+    measured = stage(with_statistics(held).select("doc", "stats"), "measured-documents")
+    rules = rules_from(measured.select(F.col("doc")[id_col].alias(id_col), "stats"), labels, id_col)
     stats = F.col("stats")
-    return with_statistics(held).filter(~base_failure(stats) & verdict(stats, rules)).select("doc.*")
+    return measured.filter(~base_failure(stats) & verdict(stats, rules)).select("doc.*")
 
 
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:

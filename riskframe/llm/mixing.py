@@ -32,6 +32,10 @@ BLOCK_WORDS = 16384
 COUNTED_BLOCK_WORDS = 1024
 ORDER_BUCKETS = 4096
 SLOT_CHUNK = 65536
+#: Up to so many slots, the schedule is sent to the texts; beyond, texts and schedule are shuffled to meet.
+SENT_SLOTS = 500_000
+#: Fewest slots worth a partition of their own.
+PARTITION_SLOTS = 16
 SHARE_CELLS = 1024
 WEIGHT_CYCLE = (5, 2, 1)
 UNIT = r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
@@ -107,12 +111,12 @@ def shortfall(slots: int) -> int:
 
 
 def mix(measured: DataFrame, weights: tuple[float, ...] = WEIGHT_CYCLE, share: float = 1.5, repeats: int = 2,
-        block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
-    """The mix and the documents outside it, from the rows of :func:`measured_documents`.
+        block_words: int = BLOCK_WORDS, sent_slots: int = 0) -> tuple[DataFrame, DataFrame, int]:
+    """The mix, the documents outside it and the number of slots, from the rows of :func:`measured_documents`.
 
     The mix has one row per part of a document in a slot: ``doc``, ``slot``,
     its words ``word_from`` (counted from 0) up to ``word_to``, with ``start``,
-    ``size``, ``source_size`` and ``target``.
+    ``size``, ``source_size`` and ``target``. A schedule of up to ``sent_slots`` slots is broadcast.
     """
     buckets = stage(measured.groupBy("source_key", "bucket").agg(
         F.first("source").alias("source"), F.sum("size").alias("words")), "source-words")
@@ -142,12 +146,14 @@ def mix(measured: DataFrame, weights: tuple[float, ...] = WEIGHT_CYCLE, share: f
         .withColumn("block", F.explode(F.sequence(F.expr(f"begin div {block_words}"), F.expr(f"(end - 1) div {block_words}"))))
     )
     cut = F.col("block") * block_words
-    placed = parts.join(scheduled_slots(targets, slots), ["source_key", "block"], "left").filter(F.col("slot").isNotNull() | (F.col("block") >= sure_slots))
+    schedule = scheduled_slots(targets, slots)
+    schedule = F.broadcast(schedule) if slots <= sent_slots else schedule
+    placed = parts.join(schedule, ["source_key", "block"], "left").filter(F.col("slot").isNotNull() | (F.col("block") >= sure_slots))
     mixed = placed.select(
         "doc", F.coalesce("slot", F.lit(slots)).alias("slot"), "source_key", "start", "size", "source_size", "target",
         (F.greatest("begin", cut) - F.col("begin")).alias("word_from"),
         (F.least("end", cut + block_words) - F.col("begin")).alias("word_to"))
-    return mixed, laid.filter(~inside)
+    return mixed, laid.filter(~inside), slots
 
 
 def words_between(text: Column, size: Column, first: Column, last: Column) -> Column:
@@ -158,24 +164,27 @@ def words_between(text: Column, size: Column, first: Column, last: Column) -> Co
 
 
 def mixed_documents(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars", **options) -> DataFrame:
-    """The mix as documents, in slot order within each partition.
+    """The mix as documents, in slot order within and across partitions, so that written files hold it in order.
 
     Columns as given; a document taken twice is there twice, and one taken in
     parts has a row for each part. ``length_col``, where present, is the new
     text's length.
     """
-    mixed, _ = mix(measured_documents(docs, docs.columns), **options)
+    mixed, _, slots = mix(measured_documents(docs, docs.columns), sent_slots=SENT_SLOTS, **options)
     text = words_between(F.col("doc")[text_col], F.col("size"), F.col("word_from"), F.col("word_to"))
-    out = mixed.select("doc", "slot", text.alias("part")).sortWithinPartitions("slot")
     changed = {text_col: F.col("part")}
     if length_col in docs.columns:
         changed[length_col] = F.length("part").cast(docs.schema[length_col].dataType)
-    return out.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    cut = mixed.select("doc", "slot", text.alias("part")).select(
+        "slot", F.struct(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]).alias("doc"))
+    parts = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), slots // PARTITION_SLOTS + 1)
+    stretch = F.expr(f"slot * {parts} div {slots + 1}").cast("int")
+    return cut.repartitionById(parts, stretch).sortWithinPartitions("slot").select("doc.*")
 
 
 def taken_words(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """Per document: size, its source's size and target, and the words that the mix takes of it."""
-    mixed, others = mix(stage(measured_documents(docs, [id_col]), "sizes"), **options)
+    mixed, others, _ = mix(stage(measured_documents(docs, [id_col]), "sizes"), **options)
     facts = [F.col("doc")[id_col].alias(id_col), "size", "source_size", "target"]
     taken = (
         mixed.groupBy("source_key", "start", "doc", "size", "source_size", "target")

@@ -56,3 +56,17 @@ def test_slots_decide_what_is_taken(spark, monkeypatch):
     whole = mixing.scheduled_slots
     monkeypatch.setattr(mixing, "scheduled_slots", lambda targets, slots: whole(targets, slots).filter("slot % 2 = 0"))
     assert all(0.4 < words / target < 0.6 for words, target in taken().values())
+
+
+def test_mixed_documents_come_in_slot_order_across_partitions(spark):
+    # Made-up documents of three sources; every tenth of the mix must hold them near their shares.
+    docs = spark.createDataFrame([(k, "w " * (40 + k % 30), "abc"[k % 3]) for k in range(3000)], "doc_id long, text string, source string")
+    mixed = mixing.mixed_documents(docs, block_words=100)
+    words = [(r["source"], len(r["text"].split())) for r in mixed.collect()]
+    total, at, stretches = sum(n for _, n in words), 0, [Counter() for _ in range(10)]
+    for source, n in words:
+        stretches[at * 10 // total][source] += n
+        at += n
+    whole = sum(stretches, Counter())
+    assert mixed.rdd.getNumPartitions() > 1 and mixed.columns == docs.columns
+    assert all(abs(stretch[s] / stretch.total() - whole[s] / total) < 0.02 for stretch in stretches for s in whole)

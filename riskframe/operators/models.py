@@ -41,9 +41,10 @@ class ForestParams:
     bootstrap: bool = True
     subsampling_rate: float = 1.0
     feature_subset_strategy: str = "auto"
-    # Execution settings: memory for node statistics per pass, and node-id caching.
+    # Execution settings: memory for node statistics per pass, and whether each row's node in every tree is
+    # kept between passes. Without that, every pass leads every row down all trees from their roots again.
     max_memory_mb: int = 256
-    cache_node_ids: bool = False
+    cache_node_ids: bool = True
 
 
 def labelled_records(valid: DataFrame, spec: RecordSpec = HEART) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,15 @@ def test_logistic_regression_scores_test_part(spark, sf001):
     assert out.count() == test.count()
     joined = out.join(test.select("line_id", "heart_disease"), "line_id")
     assert ev.auc_roc(joined).first()["auc"] > 0.6
+
+
+def test_forest_keeps_node_ids_between_passes(spark, sf0001):
+    """Keeping them saves work and changes no score."""
+    train, test = jobs.labelled_split(spark, sf0001)
+    scores = []
+    for params in (SMALL, replace(SMALL, cache_node_ids=False)):
+        model = ml.fit_forest(train, params=params)
+        scores.append({r["line_id"]: r["probability"] for r in ml.score_batch(model, test, keep=["line_id"]).collect()})
+        assert model.stages[-1].getCacheNodeIds() == params.cache_node_ids
+    assert ml.ForestParams().cache_node_ids
+    assert scores[0] == scores[1]

@@ -115,3 +115,8 @@ def test_label_quality_counts_every_label(spark):
     rows = {r[0]: tuple(r)[1:] for r in tx.label_quality(known, scored).collect()}
     assert rows == {"a": (2, 2, 1, 0.5, 0.5, 0.5), "b": (1, 2, 1, 0.5, 1.0, 0.6667), "c": (0, 0, 0, 0.0, 0.0, 0.0),
                     "d": (1, 0, 0, 0.0, 0.0, 0.0)}
+
+
+def test_large_models_are_fitted_one_at_a_time():
+    assert retraining.fits_at_once(1_000) == retraining.FITS_AT_ONCE
+    assert retraining.fits_at_once(100_000_000) == 1

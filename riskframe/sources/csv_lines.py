@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.values import strict_double, strict_int
+from riskframe.functions.values import fenced, strict_double, strict_int
 from riskframe.spec import HEART, RecordSpec
 
 # One cell after a leading comma: a quoted cell, or text up to the next comma.
@@ -38,9 +38,9 @@ def _unquote(c: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of one CSV line as an array of text, quotes removed."""
+    """The cells of one CSV line as an array of text, quotes removed; only lines with a quote need the pattern."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), F.lit(1))
-    return F.transform(raw, _unquote)
+    return F.when(F.contains(line, F.lit('"')), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
 
 
 def file_headers(lines: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
@@ -94,28 +94,27 @@ def typed_lines(lines: DataFrame, spec: RecordSpec = HEART) -> DataFrame:
     (sorted names of number fields whose present cell did not parse).
     """
     rows = _with_cells(lines, spec)
+    cells = {f.name: _cell(F.col(f"pos_{f.name}")) for f in spec.fields}
+    read = {"int": strict_int, "double": strict_double}
+    # Each number is read once, in a projection of its own, because its value is used twice below.
+    rows = rows.select("*", *[read[f.kind](cells[f.name]).alias(f"read_{f.name}") for f in spec.fields if f.is_number])
     typed = []
     failed = []
     for f in spec.fields:
-        pos = F.col(f"pos_{f.name}")
-        cell = _cell(pos)
-        in_header = F.coalesce(pos > 0, F.lit(False))
-        if f.kind == "int":
-            value = strict_int(cell)
-        elif f.kind == "double":
-            value = strict_double(cell)
-        else:
-            value = cell
-        value = F.when(in_header, value).otherwise(F.lit(f.default).cast(f.spark_type))
-        typed.append(value.cast(f.spark_type).alias(f.name))
+        cell = cells[f.name]
+        value = F.col(f"read_{f.name}") if f.is_number else cell
+        in_header = F.coalesce(F.col(f"pos_{f.name}") > 0, F.lit(False))
         if f.is_number:
             failed.append(F.when(cell.isNotNull() & value.isNull(), F.lit(f.name)))
+        value = F.when(in_header, value).otherwise(F.lit(f.default).cast(f.spark_type))
+        typed.append(value.cast(f.spark_type).alias(f.name))
     short = F.coalesce(F.size("cells") < F.col("header_cells"), F.lit(False))
-    return rows.select(
+    records = rows.select(
         *LINE_KEYS, *typed,
         short.alias("short_row"), F.col("header_cells").isNull().alias("no_header"),
-        F.array_sort(F.filter(F.array(*failed), lambda x: x.isNotNull())).alias("failed"),
+        F.array_sort(F.array_compact(F.array(*failed))).alias("failed"),
     )
+    return records.select(fenced(*records.columns))
 
 
 def normalize_records(lines: DataFrame, spec: RecordSpec = HEART) -> DataFrame:

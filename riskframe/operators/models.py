@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ TRAIN_BOUND = "cccd"
 # A fit runs on one part per so many rows, and on the least number of parts at least.
 FIT_PART_ROWS = 100_000
 LEAST_FIT_PARTS = 16
+# Up to so many features, rows are scored as dense vectors, in which a tree finds a feature without a search.
+DENSE_FEATURES = 1_000
 
 
 @dataclass(frozen=True)
@@ -186,6 +188,14 @@ def fit_logistic(train: DataFrame, spec: RecordSpec = HEART, reg_param: float =
                                                     maxIter=max_iter), spec, part_rows=part_rows)
 
 
+def transformed(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """The output of ``model.transform(df)``, computed on dense features unless there are very many."""
+    features, classifier = PipelineModel(model.stages[:-1]).transform(df), model.stages[-1]
+    if classifier.numFeatures <= DENSE_FEATURES:
+        features = features.withColumn("features", array_to_vector(vector_to_array("features")))
+    return classifier.transform(features)
+
+
 def score_batch(model: PipelineModel, df: DataFrame, keep: list[str] | None = None,
                 spec: RecordSpec = HEART) -> DataFrame:
     """Score records: class-1 probability, 0/1 prediction, risk label and ``complete``.
@@ -195,7 +205,7 @@ def score_batch(model: PipelineModel, df: DataFrame, keep: list[str] | None = No
     the larger probability. No vector column is returned.
     """
     keep = list(df.columns) if keep is None else keep
-    scored = model.transform(df.withColumn("__complete", complete_record(spec)))
+    scored = transformed(model, df.withColumn("__complete", complete_record(spec)))
     p1 = vector_to_array("probability")[1]
     p0 = vector_to_array("probability")[0]
     prediction = F.when(p1 > p0, F.lit(1.0)).otherwise(F.lit(0.0))

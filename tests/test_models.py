@@ -157,3 +157,18 @@ def test_forest_keeps_node_ids_between_passes(spark, sf0001):
         assert model.stages[-1].getCacheNodeIds() == params.cache_node_ids
     assert ml.ForestParams().cache_node_ids
     assert scores[0] == scores[1]
+
+
+def test_rows_are_scored_as_dense_vectors_with_the_same_result(spark):
+    known = _records(spark, [_row(i, "MF"[i % 2], hd=i % 2, age=40 + i) for i in range(20)])
+    model = ml.fit_forest(known, params=SMALL)
+    rows = known.union(_records(spark, [_row(20, None, age=None)]))
+    # A record has more zero than other slots, so its features are sparse unless they are made dense.
+    assert {type(r["features"]).__name__ for r in ml.transformed(model, rows).select("features").collect()} == {"DenseVector"}
+    want = {r["line_id"]: r["probability"][1] for r in model.transform(rows).select("line_id", "probability").collect()}
+    assert {r["line_id"]: r["probability"] for r in ml.score_batch(model, rows).collect()} == want
+
+
+def test_both_parts_of_the_split_are_read_from_stored_records(spark, sf0001):
+    for part in jobs.labelled_split(spark, sf0001):
+        assert "RLIKE(" not in part._jdf.queryExecution().optimizedPlan().toString()

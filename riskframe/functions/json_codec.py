@@ -15,9 +15,13 @@ without leaving the JVM:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.values import WHITE_SPACE, fenced
 from riskframe.spec import RecordSpec
 
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -63,7 +67,7 @@ def decode_record(df: DataFrame, value: str, spec: RecordSpec, keep: list[str])
     )
     stage2 = stage1.select(
         *keep, "__empty", "__text",
-        (F.col("__v").isNotNull() & F.schema_of_variant("__v").startswith("OBJECT") & F.col("__whole"))
+        (F.col("__v").isNotNull() & F.ltrim("__text", F.lit(WHITE_SPACE)).startswith("{") & F.col("__whole"))
         .alias("__object"),
         *[F.try_variant_get("__v", f"$.{f.name}", "variant").alias(f"__f_{f.name}") for f in spec.fields],
     )
@@ -72,38 +76,36 @@ def decode_record(df: DataFrame, value: str, spec: RecordSpec, keep: list[str])
         *[F.col(f"__f_{f.name}") for f in spec.fields],
         *[F.schema_of_variant(f"__f_{f.name}").alias(f"__t_{f.name}") for f in spec.fields],
     )
+    # Integers are read as BIGINT, the type they are stored in, and narrowed afterwards.
+    read_as = {"int": "bigint", "double": "double", "text": "string"}
+    stage4 = stage3.select("*", *[
+        F.try_variant_get(f"__f_{f.name}", "$", read_as[f.kind]).try_cast(f.spark_type).alias(f"__p_{f.name}")
+        for f in spec.fields])
     is_object = F.col("__object")
     values = []
     bad_flags = []
     for f in spec.fields:
-        kind = F.col(f"__t_{f.name}")
-        fv = F.col(f"__f_{f.name}")
+        kind, value_read = F.col(f"__t_{f.name}"), F.col(f"__p_{f.name}")
         absent = kind.isNull() | (kind == "VOID")
         number = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
         if f.kind == "int":
-            parsed_value = F.try_variant_get(fv, "$", "int")
-            ok = kind.isin(*_INTEGRAL) & parsed_value.isNotNull()
+            ok = kind.isin(*_INTEGRAL) & value_read.isNotNull()
         elif f.kind == "double":
-            parsed_value = F.try_variant_get(fv, "$", "double")
             ok = number
         else:
-            parsed_value = F.try_variant_get(fv, "$", "string")
-            parsed_value = F.when(number, written_number(F.col("__text"), f.name, parsed_value)).otherwise(parsed_value)
+            value_read = F.when(number, written_number(F.col("__text"), f.name, value_read)).otherwise(value_read)
             ok = (kind == "STRING") | number | (kind == "BOOLEAN")
-        good = is_object & ~absent & ok
-        bad = is_object & ~absent & ~ok
-        values.append(F.when(good, parsed_value).cast(f.spark_type).alias(f.name))
-        bad_flags.append(F.when(bad, F.lit(f.name)))
-    bad_fields = F.array_sort(F.filter(F.array(*bad_flags), lambda x: x.isNotNull()))
-    bad_fields = F.when(is_object, bad_fields).otherwise(F.array().cast("array<string>"))
-    not_json = ~F.col("__empty") & ~is_object
-    corrupt = not_json | (F.size(bad_fields) > 0)
-    # Every output column leaves through a one-row generator. Later plans then
-    # refer to plain generator outputs: a filter on a decoded column stays
-    # above the decoding instead of being pushed into the projections (where
-    # substituting the aliases would repeat the parse once per reference),
-    # and the optimizer never sees the field expressions copied into other
-    # operators.
-    decoded = F.struct(*[F.col(k) for k in keep], *values, not_json.alias("not_json"),
-                       bad_fields.alias("bad_fields"), corrupt.alias("corrupt"))
-    return stage3.select(F.inline(F.array(decoded)))
+        values.append(F.when(is_object & ~absent & ok, value_read).alias(f.name))
+        bad_flags.append((is_object & ~absent & ~ok).alias(f"__b_{f.name}"))
+    stage5 = stage4.select(*keep, *values, *bad_flags, (~F.col("__empty") & ~is_object).alias("not_json"))
+    # The names are only put together for the few records that have a wrong-typed field.
+    bad = [F.col(f"__b_{f.name}") for f in spec.fields]
+    any_bad = reduce(or_, bad, F.lit(False))
+    names = F.array_sort(F.array_compact(F.array(*[F.when(flag, F.lit(f.name)) for flag, f in zip(bad, spec.fields)])))
+    decoded = stage5.select(
+        *keep, *spec.names, "not_json",
+        F.when(any_bad, names).otherwise(F.array().cast("array<string>")).alias("bad_fields"),
+        (F.col("not_json") | any_bad).alias("corrupt"))
+    # Later plans then refer to plain generator outputs: the optimizer neither repeats the parse for a filter
+    # on a decoded column nor copies the field expressions into other operators.
+    return decoded.select(fenced(*decoded.columns))

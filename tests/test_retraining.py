@@ -14,6 +14,7 @@ from riskframe.operators import models as ml
 from riskframe.operators import text as tx
 from riskframe.operators.topic import decoded_messages, device_message_volume
 from riskframe.plans import retraining, store_reports, streams
+from riskframe.sources import csv_lines
 from riskframe.spec import HEART
 
 FAST = ml.ForestParams(num_trees=5, max_depth=4)
@@ -120,3 +121,10 @@ def test_label_quality_counts_every_label(spark):
 def test_large_models_are_fitted_one_at_a_time():
     assert retraining.fits_at_once(1_000) == retraining.FITS_AT_ONCE
     assert retraining.fits_at_once(100_000_000) == 1
+
+
+def test_retraining_parses_the_uploads_once(spark, sf0001, small_forests, monkeypatch):
+    split, calls = csv_lines.split_valid_rejected, []
+    monkeypatch.setattr(csv_lines, "split_valid_rejected", lambda lines, *spec: calls.append(1) or split(lines, *spec))
+    retraining.retrain_and_promote_forest_job(spark, sf0001)
+    assert len(calls) == 1

@@ -154,6 +154,11 @@ def fit_parts(rows: int, part_rows: int = FIT_PART_ROWS) -> int:
     return max(LEAST_FIT_PARTS, -(-rows // part_rows))
 
 
+def alike_order(spec: RecordSpec = HEART) -> list[str]:
+    """Sort columns by which rows with alike fields follow each other."""
+    return [f.name for f in [*spec.categorical_fields, *spec.numeric_fields]]
+
+
 def training_rows(train: DataFrame, spec: RecordSpec = HEART, key: str = "line_id", part_rows: int = FIT_PART_ROWS) -> DataFrame:
     """Labelled rows with a double label, cached for the fit's passes.
 
@@ -169,7 +174,7 @@ def training_rows(train: DataFrame, spec: RecordSpec = HEART, key: str = "line_i
     data = labelled_records(train, spec).withColumn(spec.label, F.col(spec.label).cast("double"))
     data = written(data, new_run_dir(data.sparkSession, "training-rows"))
     rows = data.count()
-    alike = [f.name for f in [*spec.categorical_fields, *spec.numeric_fields]] if rows > KEY_ORDERED_ROWS else []
+    alike = alike_order(spec) if rows > KEY_ORDERED_ROWS else []
     return data.repartition(fit_parts(rows, part_rows), key).sortWithinPartitions(*alike, key).persist()
 
 
@@ -210,8 +215,14 @@ def score_batch(model: PipelineModel, df: DataFrame, keep: list[str] | None = No
     Incomplete rows (a null field, or a NaN number) are scored, not dropped,
     with ``complete`` false. The prediction is 1.0 exactly when class 1 has
     the larger probability. No vector column is returned.
+
+    Rows with alike fields are scored one after another, because they take the
+    same ways down the trees, which then stay in the processor's cache. A
+    stream cannot be sorted; its micro-batches can.
     """
     keep = list(df.columns) if keep is None else keep
+    if not df.isStreaming:
+        df = df.sortWithinPartitions(*alike_order(spec))
     scored = transformed(model, df.withColumn("__complete", complete_record(spec)))
     p1 = vector_to_array("probability")[1]
     p0 = vector_to_array("probability")[0]

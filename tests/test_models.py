@@ -182,6 +182,13 @@ def test_rows_are_scored_as_dense_vectors_with_the_same_result(spark):
     assert {r["line_id"]: r["probability"] for r in ml.score_batch(model, rows).collect()} == want
 
 
+def test_rows_with_alike_fields_are_scored_one_after_another(spark):
+    rows = _records(spark, [_row(i, "MF"[i % 2], hd=i % 2, age=60 - i) for i in range(20)])
+    model = ml.fit_forest(rows, params=SMALL)
+    scored = [(r["sex"], r["age"]) for r in ml.score_batch(model, rows.coalesce(1)).collect()]
+    assert len(scored) == 20 and scored == sorted(scored)
+
+
 def test_both_parts_of_the_split_are_read_from_stored_records(spark, sf0001):
     for part in jobs.labelled_split(spark, sf0001):
         assert "RLIKE(" not in part._jdf.queryExecution().optimizedPlan().toString()

@@ -134,18 +134,32 @@ def consumer_stream(spark: SparkSession, source_path: str, model: PipelineModel
     keeps the device key, the raw value and the decode details that a
     quarantine table needs.
     """
+    decoded = decoded_consumer_stream(spark, source_path, topic, fmt, options, dedupe_positions, spec, keep_details)
+    return ready_to_store(decoded, model, spec)
+
+
+def decoded_consumer_stream(spark: SparkSession, source_path: str, topic: str = "cardio.intake", fmt: str = "parquet",
+                            options: dict | None = None, dedupe_positions: bool = True, spec: RecordSpec = HEART,
+                            keep_details: bool = False) -> DataFrame:
+    """The consumer's plan up to the scores: decoded messages stamped with their batch's processing time."""
     raw = message_stream_source(spark, fmt, source_path, options, topic)
     messages = source_messages(raw, dedupe_positions)
     extra = ["key", "value"] if keep_details else []
     decoded = decode_record(messages, "value", spec, ["record_id", *extra])
     details = QUARANTINE_DETAILS if keep_details else []
+    return stamp_processing_time(decoded.select(*STORE_COLUMNS, *details))
+
+
+def ready_to_store(decoded: DataFrame, model: PipelineModel | None = None, spec: RecordSpec = HEART) -> DataFrame:
+    """Score stamped messages by the model, or by their own label, and put the columns in the store's order."""
+    details = [c for c in QUARANTINE_DETAILS if c in decoded.columns]
     if model is None:
         scored = label_scored(decoded, spec)
         cols = [*STORE_COLUMNS, "probability", "prediction_label", "score_source"]
     else:
         scored = model_scored(decoded, model, spec)
         cols = [*STORE_COLUMNS, "complete", "probability", "prediction", "prediction_label", "score_source"]
-    return stamp_processing_time(scored.select(*cols, *details))
+    return scored.select(*cols, *details, "timestamp")
 
 
 def run_consumer(spark: SparkSession, source_path: str, paths: StreamPaths, model: PipelineModel | None = None,
@@ -160,11 +174,18 @@ def run_consumer(spark: SparkSession, source_path: str, paths: StreamPaths, mode
     With ``quarantine``, messages whose value breaks the schema go to that
     folder with their reason instead of the store. Calling it again with the
     same ``paths`` resumes from the checkpoint.
+
+    Each micro-batch is scored as a table of its own, whose rows can be put in
+    the order in which a model scores them fastest.
     """
-    stream = consumer_stream(spark, source_path, model, options=options, keep_details=quarantine is not None, **kw)
+    stream = decoded_consumer_stream(spark, source_path, options=options, keep_details=quarantine is not None, **kw)
     write = diverting_writer(paths.output, quarantine, store_fmt, store_options) if quarantine else batch_writer(
         paths.output, store_fmt, store_options)
-    query = start_to_folder(stream, paths, trigger, writer_fn=write)
+
+    def score_and_write(batch: DataFrame, batch_id: int) -> None:
+        write(ready_to_store(batch, model, kw.get("spec", HEART)), batch_id)
+
+    query = start_to_folder(stream, paths, trigger, writer_fn=score_and_write)
     if trigger and "availableNow" not in trigger:
         return query
     run_to_end(query)

@@ -123,3 +123,7 @@ def test_stream_scored_by_a_model_equals_batch_scores(spark, sf0001, tmp_path):
     decoded = tp.decoded_messages(spark.read.parquet(source), topic="cardio.intake")
     batch = ml.score_batch(model, decoded, keep=["record_id"]).select("record_id", "probability")
     assert stored.count() == batch.count() and stored.exceptAll(batch).isEmpty()
+    # Each task of a micro-batch scores, and so stores, rows with alike fields one after another.
+    for file in stored.inputFiles():
+        sexes = [r["sex"] or "" for r in spark.read.parquet(file).select("sex").collect()]
+        assert sexes == sorted(sexes)
